@@ -98,3 +98,12 @@ def annual_return(reward: str | Column, stake: str | Column, scale: int = 15) ->
     return (F.when(col(stake) > 0,
                    ratio_half_up(col(reward) * F.lit(EPOCHS_PER_YEAR), col(stake), scale))
             .otherwise(F.lit(0).cast(T.DecimalType(38, scale))))
+
+
+def ratio_half_up_sql(numerator: str, denominator: str, scale: int) -> str:
+    """DuckDB text of :func:`ratio_half_up`, computed in 128-bit integers."""
+    unit = f"cast('{Decimal(1).scaleb(-scale)}' as decimal({scale + 1},{scale}))" if scale else "1"
+    n = f"cast({numerator} as hugeint)"
+    d = f"cast({denominator} as hugeint)"
+    q = f"((2 * {n} * {10 ** scale} + {d}) // (2 * {d}))"
+    return f"cast(cast({q} as decimal(38,0)) * {unit} as decimal(38,{scale}))"
