@@ -302,3 +302,30 @@ def ledger_views(spark, location, registry: DataFrame | None = None):
 
 def ledger_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     return ingest_ledger(spark, location, output or new_table_path(spark, "ledger_ingest"))
+
+
+# --- flows and approximate statistics --------------------------------------------------------
+
+def address_clusters(spark, location):
+    from stakeflow.plans import flows
+    return flows.address_clusters(_ledger(spark, location))
+
+
+def address_flow_rank(spark, location):
+    from stakeflow.plans import flows
+    return flows.address_flow_rank(_ledger(spark, location))
+
+
+def approx_distinct_addresses(spark, location):
+    from stakeflow.plans import approx
+    return approx.approx_distinct_addresses(_ledger(spark, location))
+
+
+def approx_value_quantiles(spark, location):
+    from stakeflow.plans import approx
+    return approx.approx_value_quantiles(_ledger(spark, location))
+
+
+def approx_top_receivers(spark, location, k: int = 100):
+    from stakeflow.plans import approx
+    return approx.approx_top_receivers(_ledger(spark, location), k)

@@ -58,3 +58,45 @@ class ProgressLog:
     def record(self, batch: int) -> None:
         (self.spark.range(1).select(F.lit(batch).cast("int").alias("batch"))
          .write.mode("overwrite").parquet(f"{self.path}/batch={batch}"))
+
+
+class RoundTables:
+    """Loop state of an iterative job, written as one table per round.
+
+    Reading a written table back gives a plan that is a plain file scan, so a
+    loop of any length keeps a constant plan size and survives executor loss.
+    Pinned tables (the loop's fixed inputs) stay until :meth:`close`; of the
+    round tables only the last ``keep`` stay. Only folders this object wrote
+    are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark = spark
+        self.root = root
+        self.keep = keep
+        self.count = 0
+        self.pinned: list[str] = []
+        self.rounds: list[str] = []
+
+    def cut(self, df: DataFrame, pinned: bool = False) -> DataFrame:
+        path = f"{self.root}/{'fixed' if pinned else 'round'}-{self.count:05d}"
+        self.count += 1
+        df.write.mode("overwrite").parquet(path)
+        if pinned:
+            self.pinned.append(path)
+        else:
+            self.rounds.append(path)
+            while len(self.rounds) > self.keep:
+                self._remove(self.rounds.pop(0))
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        for path in self.rounds[:-1] + self.pinned:
+            self._remove(path)
+        self.rounds = self.rounds[-1:]
+        self.pinned = []
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
