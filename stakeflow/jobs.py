@@ -329,3 +329,45 @@ def approx_value_quantiles(spark, location):
 def approx_top_receivers(spark, location, k: int = 100):
     from stakeflow.plans import approx
     return approx.approx_top_receivers(_ledger(spark, location), k)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def stream_epoch_stats(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Stream blocks and transactions of ``location`` to the end and return per-epoch totals."""
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import ledger_stream, run_to_end
+    out = out or new_table_path(spark, "stream_epoch_stats")
+    for q in sj.epoch_stats_stream(ledger_stream(spark, location, "block"), ledger_stream(spark, location, "tx"), out):
+        run_to_end(q)
+    return sj.epoch_stats_table(spark, out)
+
+
+def stream_utxo_state(spark: SparkSession, location: str, out: str | None = None, buckets: int = 64) -> DataFrame:
+    """Stream outputs and spends of ``location`` into the unspent set and return it."""
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import ledger_stream, run_to_end
+    table = sj.UtxoTable(spark, out or new_table_path(spark, "stream_utxo_state"), buckets)
+    run_to_end(sj.utxo_stream(ledger_stream(spark, location, "tx_out"), ledger_stream(spark, location, "tx_in"), table))
+    return table.current()
+
+
+def stream_latest_prices(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Stream metadata of ``location`` and return the latest quote per pair and source."""
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import ledger_stream, run_to_end
+    out = out or new_table_path(spark, "stream_latest_prices")
+    ledger = _ledger(spark, location)
+    run_to_end(sj.latest_prices_stream(ledger_stream(spark, location, "tx_metadata"), ledger.tx, ledger.block, out))
+    return spark.read.parquet(f"{out}/latest")
+
+
+def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int = 2,
+                             out: str | None = None) -> DataFrame:
+    """Stream outputs of ``location`` and return (hour, address) pairs over ``threshold`` outputs."""
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import ledger_stream, run_to_end
+    out = out or new_table_path(spark, "stream_hot_address_alert")
+    ledger = _ledger(spark, location)
+    run_to_end(sj.hot_address_stream(ledger_stream(spark, location, "tx_out"), ledger.tx, ledger.block, out))
+    return sj.hot_addresses(spark, out, threshold)

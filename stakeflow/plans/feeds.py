@@ -92,7 +92,12 @@ def feed_quotes_long(ledger: Ledger) -> DataFrame:
     each element that is an object with a string ``source`` and a ``value``
     gives a row with its zero-based position.
     """
-    docs = (ledger.tx_metadata
+    return quotes_of(ledger.tx_metadata)
+
+
+def quotes_of(metadata: DataFrame) -> DataFrame:
+    """Quote rows of a ``tx_metadata`` frame (batch or stream); see :func:`feed_quotes_long`."""
+    docs = (metadata
             .select(F.col("id").alias("metadata_id"), "tx_id",
                     F.try_variant_get(parse("json"), "$", "map<string,variant>").alias("top"))
             .where(F.col("top").isNotNull())
@@ -194,3 +199,11 @@ select key, count(*) as rows, count(distinct tx_id) as txs, count(*) filter (whe
        cast(sum(octet_length(bytes)) as bigint) as bytes_total, cast(max(octet_length(bytes)) as integer) as max_bytes
 from tx_metadata group by key
 """
+
+STREAM_LATEST_PRICES_SQL = """
+with q as (""" + FEED_QUOTES_LONG_SQL + """),
+d as (select q.*, b.time from q join tx t on t.id = q.tx_id join block b on b.id = t.block_id)
+select pair, source, arg_max(value, (time, tx_id, metadata_id, position)) as value,
+       max(time) as time, arg_max(tx_id, (time, tx_id, metadata_id, position)) as tx_id
+from d group by pair, source
+"""
