@@ -371,3 +371,15 @@ def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int
     ledger = _ledger(spark, location)
     run_to_end(sj.hot_address_stream(ledger_stream(spark, location, "tx_out"), ledger.tx, ledger.block, out))
     return sj.hot_addresses(spark, out, threshold)
+
+
+# --- learned models --------------------------------------------------------------------------
+
+def pool_reward_forecast(spark, location):
+    from stakeflow.plans import learned
+    return learned.pool_reward_forecast(_ledger(spark, location))
+
+
+def fee_anomaly_model(spark, location):
+    from stakeflow.plans import learned
+    return learned.fee_anomaly_model(_ledger(spark, location))
