@@ -63,3 +63,26 @@ def ingest_ledger(spark: SparkSession, location: str, output: str) -> DataFrame:
             kept = kept.partitionBy(EPOCH_PARTITION[name])
         kept.parquet(f"{output}/tables/{name}")
     return quality_report(tables)
+
+
+def _quality_sql() -> str:
+    parts = []
+    for name in LEDGER_TABLES:
+        refs = REFERENCES.get(name, [])
+        if refs:
+            cond = " or ".join(f"(t.{c} is not null and not exists (select 1 from {target} x where x.id = t.{c}))"
+                               for c, target in refs)
+            dangling = f"(select count(*) from {name} t where {cond})"
+        else:
+            dangling = "0"
+        first = "id"
+        parts.append(
+            f"select '{name}' as table_name, (select count(*) from {name}) as rows, "
+            f"(select count(*) from {name} where {first} is null) as key_nulls, "
+            f"(select count(*) from {name}) - (select count(*) from (select distinct * from {name})) as repeated_rows, "
+            f"cast({dangling} as bigint) as dangling_refs")
+    return "\nunion all\n".join(parts)
+
+
+# Check statement of the quality report, one SELECT per table.
+LEDGER_INGEST_SQL = _quality_sql()
