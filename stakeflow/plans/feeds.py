@@ -17,6 +17,9 @@ from stakeflow.sources.ledger import Ledger
 
 # Broadcast the registry only up to this many rows; a larger one is joined by shuffle.
 REGISTRY_BROADCAST_LIMIT = 100_000
+# Up to this many addresses are also pushed into the output scan as an IN filter,
+# so Parquet row groups without a publisher address are skipped.
+REGISTRY_PUSHDOWN_LIMIT = 1_000
 
 # The four mainnet publishers: ticker, name, description, address.
 MAINNET_PUBLISHERS = (
@@ -37,15 +40,25 @@ def mainnet_registry(spark: SparkSession) -> DataFrame:
                                                              "address string")
 
 
-def _registry(registry: DataFrame) -> DataFrame:
+def _registry(registry: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """The registry to join with, and its addresses when few enough to push into the scan."""
     reg = registry.select("ticker", "address")
-    return F.broadcast(reg) if reg.count() <= REGISTRY_BROADCAST_LIMIT else reg
+    size = reg.count()
+    if size > REGISTRY_BROADCAST_LIMIT:
+        return reg, None
+    pushed = None
+    if size <= REGISTRY_PUSHDOWN_LIMIT:
+        pushed = sorted({r.address for r in reg.select("address").distinct().collect() if r.address is not None})
+    return F.broadcast(reg), pushed
 
 
 def _spends_with_block(ledger: Ledger, registry: DataFrame) -> DataFrame:
-    outs = (ledger.tx_out.select(F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"),
-                                 "address")
-            .join(_registry(registry), "address"))
+    reg, addresses = _registry(registry)
+    outs = ledger.tx_out
+    if addresses is not None:
+        outs = outs.where(F.col("address").isin(addresses))
+    outs = (outs.select(F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"), "address")
+            .join(reg, "address"))
     ctx = tx_block(ledger, block_cols=("epoch_no", "block_no", "time"))
     return (ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
             .join(outs, ["tx_out_id", "tx_out_index"])
