@@ -97,11 +97,11 @@ def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping:
                    .select("node", (F.col("w") * (F.col("gs") - F.when(F.col("is_src"), F.col("share"))
                                                   .otherwise(F.lit(0.0)))).alias("c"))
                    .groupBy("node").agg(F.sum("c").alias("c")))
-        dangling = ranks.agg(F.sum(F.when(F.col("out_w") <= 0, F.col("rank")).otherwise(0.0)).alias("d"))
-        new = (ranks.join(contrib, "node", "left").crossJoin(F.broadcast(dangling))
+        dangling = ranks.agg(F.sum(F.when(F.col("out_w") <= 0, F.col("rank")).otherwise(0.0))).scalar()
+        new = (ranks.join(contrib, "node", "left")
                .select("node", "out_w", F.col("rank").alias("old"),
                        (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("rank")))
+                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank")))
         new = rounds.cut(new)
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "out_w", "rank")

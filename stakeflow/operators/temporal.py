@@ -14,13 +14,12 @@ def period_spine(starts: DataFrame, periods: DataFrame, key: str, start: str,
 
     Instead of a nested-loop theta join, each entity expands the integer range
     from its start to the last period and an equi-join keeps only periods that
-    exist; nothing is invented for gaps. The last period comes from a one-row
-    aggregate, the only side that is broadcast.
+    exist; nothing is invented for gaps. The last period is a scalar subquery,
+    computed once and handed to every task as a constant.
     """
     present = periods.select(period).where(F.col(period).isNotNull()).distinct()
-    last = present.agg(F.max(period).alias("_last"))
-    ranges = (starts.select(key, start).crossJoin(F.broadcast(last))
-              .select(key, F.explode(F.sequence(F.col(start), F.col("_last"))).alias(period)))
+    last = present.agg(F.max(period)).scalar()
+    ranges = starts.select(key, F.explode(F.sequence(F.col(start), last)).alias(period))
     return ranges.join(present, period).select(key, period)
 
 

@@ -57,9 +57,8 @@ def pool_reward_forecast(ledger: Ledger, holdout: float = 0.2) -> DataFrame:
         F.avg("rate").over(w.rowsBetween(-4, Window.currentRow)).alias("recent"),
         F.lead("rate", 1).over(w).alias("next_rate"), F.lead("epoch_no", 1).over(w).alias("next_epoch"))
     feats = feats.where(F.col("next_epoch") == F.col("epoch_no") + 1)
-    bounds = feats.agg(F.percentile_approx("epoch_no", 1.0 - holdout).alias("cut"))
-    labelled = (feats.crossJoin(F.broadcast(bounds))
-                .withColumn("split", F.when(F.col("epoch_no") < F.col("cut"), "train").otherwise("test")).drop("cut"))
+    cut = feats.agg(F.percentile_approx("epoch_no", 1.0 - holdout)).scalar()
+    labelled = feats.withColumn("split", F.when(F.col("epoch_no") < cut, "train").otherwise("test"))
     data = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(labelled)
     model = LinearRegression(featuresCol="features", labelCol="next_rate",
                              predictionCol="predicted_next_rate").fit(data.where(F.col("split") == "train"))
@@ -95,14 +94,14 @@ def fee_anomaly_model(ledger: Ledger, threshold: float = 6.0) -> DataFrame:
     model = LinearRegression(featuresCol="features", labelCol="fee", loss="huber", maxIter=200,
                              predictionCol="expected_fee").fit(data)
     scored = model.transform(data).withColumn("residual", F.col("fee") - F.col("expected_fee"))
-    centre = scored.agg(F.percentile_approx("residual", 0.5, 10000).alias("med"))
-    spread = (scored.crossJoin(F.broadcast(centre))
-              .agg(F.percentile_approx(F.abs(F.col("residual") - F.col("med")), 0.5, 10000).alias("mad")))
-    stats = centre.crossJoin(spread)
-    scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
-    return (scored.crossJoin(F.broadcast(stats))
+    # Median and median absolute deviation are one-row aggregates, read as scalar subqueries.
+    med = scored.agg(F.percentile_approx("residual", 0.5, 10000)).scalar()
+    mad = (scored.select(F.abs(F.col("residual") - med).alias("deviation"))
+           .agg(F.percentile_approx("deviation", 0.5, 10000)).scalar())
+    scale = F.greatest(mad * F.lit(1.4826), F.lit(1.0))
+    return (scored
             .select("tx_id", F.col("fee").cast("decimal(20,0)").alias("fee"), F.col("size").cast("int").alias("size"),
                     F.col("inputs").cast("long").alias("inputs"), F.col("outputs").cast("long").alias("outputs"),
                     F.round("expected_fee", 0).alias("expected_fee"),
-                    ((F.col("residual") - F.col("med")) / scale).alias("score"))
+                    ((F.col("residual") - med) / scale).alias("score"))
             .withColumn("is_anomaly", F.abs(F.col("score")) > F.lit(threshold)))

@@ -41,10 +41,11 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         first = df.columns[0]
         counts = df.agg(F.count(F.lit(1)).alias("rows"),
                         F.count(F.when(F.col(first).isNull(), 1)).alias("key_nulls"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(counts.crossJoin(distinct).crossJoin(_dangling(tables, name)).select(
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+        parts.append(counts.select(
             F.lit(name).alias("table_name"), F.col("rows").cast("long"), F.col("key_nulls").cast("long"),
-            (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"), "dangling_refs"))
+            (F.col("rows") - distinct_rows).cast("long").alias("repeated_rows"),
+            _dangling(tables, name).scalar().alias("dangling_refs")))
     return reduce(DataFrame.unionByName, parts)
 
 
