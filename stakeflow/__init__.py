@@ -8,6 +8,6 @@ DataFrame so Catalyst plans the whole query; the jobs in :mod:`stakeflow.jobs`
 bind the operators to a table location.
 """
 
-from stakeflow.sources.ledger import Ledger, read_ledger
+from stakeflow.sources.ledger import Ledger, read_ledger, read_ledger_jdbc
 
-__all__ = ["Ledger", "read_ledger"]
+__all__ = ["Ledger", "read_ledger", "read_ledger_jdbc"]

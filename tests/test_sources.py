@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.plans import views
 from stakeflow.sources.ingest import LEDGER_INGEST_SQL, ingest_ledger
-from stakeflow.sources.ledger import SchemaMismatch, read_ledger, read_table
+from stakeflow.sources.ledger import SchemaMismatch, jdbc_split_options, read_ledger, read_table
 from stakeflow.sources.schemas import LEDGER_TABLES
 from tests.oracle import assert_same
 
@@ -48,3 +48,18 @@ def test_views_publish_replace_and_drop(spark, sf0001):
     assert spark.sql("select count(*) from reward_summary").first()[0] > 0
     assert sorted(views.drop_views(spark)) == sorted(first)
     assert not spark.catalog.tableExists("reward_summary")
+
+
+def test_jdbc_split_covers_every_id_once():
+    options = jdbc_split_options("tx_out", 5, 1004, 64)
+    assert options["partitionColumn"] == "id"
+    # Spark's ranges are [lowerBound, upperBound) stretched at both ends, so every id lands in one task.
+    assert (int(options["lowerBound"]), int(options["upperBound"])) == (5, 1005)
+    assert options["numPartitions"] == "64"
+    assert int(options["fetchsize"]) > 0
+
+
+def test_jdbc_split_small_and_empty_tables():
+    assert jdbc_split_options("pool_hash", 1, 3, 64)["numPartitions"] == "3"
+    empty = jdbc_split_options("pool_hash", None, None, 64)
+    assert "partitionColumn" not in empty and empty["dbtable"] == "pool_hash"
