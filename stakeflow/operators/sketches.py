@@ -12,23 +12,29 @@ from pyspark.sql import functions as F
 def misra_gries(df: DataFrame, column: str, counters: int) -> DataFrame:
     """Heavy-hitter estimates of the values of ``column``: (item, estimate).
 
-    Each partition counts its own values and keeps a Misra-Gries summary of
-    ``counters`` entries (every count less the (counters+1)-th largest). The
-    summaries are merged by summing per item, which keeps the combined error
-    under N / (counters + 1) for N input rows; estimates never exceed the true
-    count. Only the summaries are shuffled, so a value held by a third of the
-    rows costs one row per partition.
+    Each partition keeps a Misra-Gries summary of at most ``counters``
+    entries: after every Arrow batch the batch's counts are added and the
+    summary is reduced again (every count less the (counters+1)-th largest),
+    so a task holds ``counters`` entries plus one batch, whatever the
+    partition size. Summaries are mergeable: merging them by summing per item
+    keeps the combined error under N / (counters + 1) for N input rows, and
+    estimates never exceed the true count. Only the summaries are shuffled, so
+    a value held by a third of the rows costs one row per partition.
     """
+    def reduce(counts: Counter) -> Counter:
+        if len(counts) <= counters:
+            return counts
+        ranked = counts.most_common(counters + 1)
+        floor = ranked[counters][1]
+        return Counter({item: n - floor for item, n in ranked[:counters] if n > floor})
+
     def summarize(batches):
         counts: Counter = Counter()
         for pdf in batches:
             counts.update(pdf[column].value_counts(dropna=True).to_dict())
-        if not counts:
-            return
-        ranked = counts.most_common(counters + 1)
-        floor = ranked[counters][1] if len(ranked) > counters else 0
-        kept = [(item, n - floor) for item, n in ranked[:counters] if n - floor > 0]
-        yield pd.DataFrame(kept, columns=["item", "estimate"])
+            counts = reduce(counts)
+        if counts:
+            yield pd.DataFrame(list(counts.items()), columns=["item", "estimate"])
 
     item_type = df.schema[column].dataType.simpleString()
     summaries = df.select(column).mapInPandas(summarize, f"item {item_type}, estimate long")
