@@ -130,17 +130,20 @@ def ledger_epochs(ledger: Ledger) -> DataFrame:
 def daily_activity(ledger: Ledger) -> DataFrame:
     """Per UTC day with blocks: transactions, fees, active and first-seen addresses.
 
-    Distinct addresses are found by grouping (day, address) first; the partial
+    Outputs are reduced once to distinct (day, address) pairs; the partial
     aggregate collapses a hot address on the map side before any shuffle.
+    Both address counts come from the pairs: active addresses per day, and
+    each address's first day (the smallest day of its pairs, since the day
+    only grows with time) for first-seen addresses.
     """
-    days = ledger.block.select(F.col("id").alias("block_id"), F.to_date("time").alias("day"), "time")
+    days = ledger.block.select(F.col("id").alias("block_id"), F.to_date("time").alias("day"))
     txs = ledger.tx.select(F.col("id").alias("tx_id"), "block_id", "fee").join(days, "block_id")
     per_day = txs.groupBy("day").agg(F.count(F.lit(1)).alias("txs"), F.sum("fee").alias("fees"))
-    outs = ledger.tx_out.select("tx_id", "address").join(txs.select("tx_id", "day", "time"), "tx_id")
-    active = (outs.groupBy("day", "address").agg(F.lit(1).alias("one"))
-              .groupBy("day").agg(F.count(F.lit(1)).alias("active_addresses")))
-    new = (outs.groupBy("address").agg(F.min("time").alias("first"))
-           .groupBy(F.to_date("first").alias("day")).agg(F.count(F.lit(1)).alias("new_addresses")))
+    pairs = (ledger.tx_out.select("tx_id", "address").join(txs.select("tx_id", "day"), "tx_id")
+             .select("day", "address").distinct())
+    active = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("active_addresses"))
+    new = (pairs.groupBy("address").agg(F.min("day").alias("day"))
+           .groupBy("day").agg(F.count(F.lit(1)).alias("new_addresses")))
     return (days.select("day").distinct()
             .join(per_day, "day", "left").join(active, "day", "left").join(new, "day", "left")
             .select("day", F.coalesce("txs", F.lit(0)).cast("long").alias("txs"),
