@@ -343,11 +343,11 @@ def stream_epoch_stats(spark: SparkSession, location: str, out: str | None = Non
     return sj.epoch_stats_table(spark, out)
 
 
-def stream_utxo_state(spark: SparkSession, location: str, out: str | None = None, buckets: int = 64) -> DataFrame:
+def stream_utxo_state(spark: SparkSession, location: str, out: str | None = None, fold_every: int = 16) -> DataFrame:
     """Stream outputs and spends of ``location`` into the unspent set and return it."""
     from stakeflow.streaming import jobs as sj
     from stakeflow.streaming.sources import ledger_stream, run_to_end
-    table = sj.UtxoTable(spark, out or new_table_path(spark, "stream_utxo_state"), buckets)
+    table = sj.UtxoTable(spark, out or new_table_path(spark, "stream_utxo_state"), fold_every)
     run_to_end(sj.utxo_stream(ledger_stream(spark, location, "tx_out"), ledger_stream(spark, location, "tx_in"), table))
     return table.current()
 

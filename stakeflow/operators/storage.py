@@ -100,3 +100,86 @@ class RoundTables:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class FoldedBatches:
+    """Per-batch results of a stream, folded now and then into one base table.
+
+    Each micro-batch writes its rows to ``{root}/batch-{id}``; a replayed batch
+    overwrites the same folder, so it is counted once. Every ``fold_every``
+    batches, the newest base and every batch written after it are combined by
+    ``combine`` (a function from rows to rows of the same schema: a sum per
+    key, a merge of changes, or the rows unchanged) into a new base named
+    ``{root}/base-{last batch id}``. Readers take the newest base that
+    finished writing plus the batches after it, so a stop at any point (before,
+    during or after a fold) leaves the same table. Writing a batch costs the
+    batch, not the table, and a read never scans more than ``fold_every``
+    small batch folders. Folded folders this object wrote in this run are
+    removed; ones left by an earlier run are only ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, combine, fold_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.combine = combine
+        self.fold_every = fold_every
+        self.written: set[str] = set()
+        self.since_fold = 0
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _entries(self, prefix: str) -> dict[int, str]:
+        """Folders ``{root}/{prefix}{n}`` that finished writing, by n."""
+        hpath, fs = self._fs(self.root)
+        if not fs.exists(hpath):
+            return {}
+        found = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+                path = f"{self.root}/{name}"
+                marker, _ = self._fs(f"{path}/_SUCCESS")
+                if fs.exists(marker):
+                    found[int(name[len(prefix):])] = path
+        return found
+
+    def _layout(self) -> tuple[int, list[str]]:
+        """The newest base's last batch id (-1 if none) and the folders to read."""
+        bases = self._entries("base-")
+        upto = max(bases) if bases else -1
+        batches = [path for n, path in sorted(self._entries("batch-").items()) if n > upto]
+        return upto, ([bases[upto]] if bases else []) + batches
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/batch-{batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        self.written.add(path)
+        self.since_fold += 1
+        if self.since_fold >= self.fold_every:
+            self.fold()
+
+    def read(self) -> DataFrame:
+        _, paths = self._layout()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def fold(self) -> None:
+        """Combine the newest base with later batches into a new base, then drop what it replaces."""
+        self.since_fold = 0
+        upto, paths = self._layout()
+        batch_ids = sorted(n for n in self._entries("batch-") if n > upto)
+        if not batch_ids:
+            return
+        base = f"{self.root}/base-{batch_ids[-1]}"
+        self.combine(self.spark.read.schema(self.schema).parquet(*paths)).write.mode("overwrite").parquet(base)
+        self.written.add(base)
+        for path in paths:
+            if path in self.written and path != base:
+                hpath, fs = self._fs(path)
+                fs.delete(hpath, True)
+                self.written.discard(path)

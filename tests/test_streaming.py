@@ -49,7 +49,8 @@ def test_epoch_stats_with_restart(spark, sf001, work):
         _feed(spark, blocks, f"{work}/in/block", upto)
         _feed(spark, txs, f"{work}/in/tx", upto)
         qs = sj.epoch_stats_stream(table_stream(spark, "block", f"{work}/in/block", max_files_per_trigger=1),
-                                   table_stream(spark, "tx", f"{work}/in/tx", max_files_per_trigger=1), out)
+                                   table_stream(spark, "tx", f"{work}/in/tx", max_files_per_trigger=1), out,
+                                   fold_every=2)
         for q in qs:
             run_to_end(q)
     got = sj.epoch_stats_table(spark, out)
@@ -61,7 +62,7 @@ def test_utxo_state_with_early_spends(spark, sf001, work):
     ledger = read_ledger(spark, sf001)
     outs = _split(spark, ledger.tx_out, f"{work}/prep/out", 4, 3)
     ins = _split(spark, ledger.tx_in, f"{work}/prep/in", 4, 4)
-    table = sj.UtxoTable(spark, f"{work}/utxo", buckets=8)
+    table = sj.UtxoTable(spark, f"{work}/utxo", fold_every=3)
     # Spends arrive before all outputs: the first round sees every spend but half the outputs.
     for outs_upto, ins_upto in ((2, 4), (4, 4)):
         _feed(spark, outs, f"{work}/in/out", outs_upto)
@@ -98,7 +99,7 @@ def test_hot_addresses(spark, sf001, work):
     _feed(spark, outs, f"{work}/in/out", 3)
     out = f"{work}/hot"
     run_to_end(sj.hot_address_stream(table_stream(spark, "tx_out", f"{work}/in/out", max_files_per_trigger=1),
-                                     ledger.tx, ledger.block, out))
+                                     ledger.tx, ledger.block, out, fold_every=2))
     got = sj.hot_addresses(spark, out, 2)
     dated = (ledger.tx_out.join(ledger.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id")
              .join(ledger.block.select(F.col("id").alias("block_id"), "time"), "block_id"))
