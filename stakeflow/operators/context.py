@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from stakeflow.sources.ledger import Ledger
 
+# Most rows a small side may have to be broadcast; a few hundred bytes each keeps it far below
+# executor memory. Beyond it the planner's own join choice stands.
+BROADCAST_ROW_LIMIT = 1_000_000
+
 
 def tx_block(ledger: Ledger, *tx_cols: str, block_cols: tuple[str, ...] = ("epoch_no", "time"),
              prefix: str = "") -> DataFrame:
@@ -31,3 +35,31 @@ def spent_keys_as_of(ledger: Ledger, as_of) -> DataFrame:
     """(tx_out_id, tx_out_index) of outputs spent at or before ``as_of``."""
     return (dated_spends(ledger).where(F.col("spent_time") <= F.lit(as_of))
             .select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index")))
+
+
+def broadcast_within(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is exact, so the broadcast side has a proven size; a larger
+    input falls back to a shuffle join. Meant for sides that grow with the
+    number of pools or certificates, not with the chain's transactions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def date_by_block(events: DataFrame, tx_col: str, ledger: Ledger,
+                  block_cols: tuple[str, ...] = ("epoch_no", "slot_no", "epoch_slot_no", "time")) -> DataFrame:
+    """Small event rows (certificates, notices) with their transaction's block columns.
+
+    The events meet ``tx`` first and then ``block``; with the events
+    broadcast, each big table is scanned once and never shuffled, instead of
+    joining every transaction with its block to date a few thousand rows.
+    Transaction and block ids are unique, so each step keeps the events'
+    row count and the bound checked once holds for both joins.
+    """
+    small = broadcast_within(events)
+    tx = ledger.tx.select(F.col("id").alias(tx_col), "block_id")
+    blk = ledger.block.select(F.col("id").alias("block_id"), *block_cols)
+    with_tx = small.join(tx, tx_col)
+    with_tx = F.broadcast(with_tx) if small is not events else with_tx
+    return with_tx.join(blk, "block_id").drop("block_id")
