@@ -37,29 +37,35 @@ def spent_keys_as_of(ledger: Ledger, as_of) -> DataFrame:
             .select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index")))
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows: an exact count, so a broadcast has a proven size."""
+    return df.count() <= max_rows
+
+
 def broadcast_within(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The count is exact, so the broadcast side has a proven size; a larger
-    input falls back to a shuffle join. Meant for sides that grow with the
-    number of pools or certificates, not with the chain's transactions.
+    A larger input falls back to the planner's shuffle join. Meant for sides
+    that grow with the number of pools, certificates or registered
+    publishers, not with the chain's transactions.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def date_by_block(events: DataFrame, tx_col: str, ledger: Ledger,
-                  block_cols: tuple[str, ...] = ("epoch_no", "slot_no", "epoch_slot_no", "time")) -> DataFrame:
-    """Small event rows (certificates, notices) with their transaction's block columns.
+                  block_cols: tuple[str, ...] = ("epoch_no", "slot_no", "epoch_slot_no", "time"),
+                  small: bool | None = None) -> DataFrame:
+    """Small event rows (certificates, notices, spends) with their transaction's block columns.
 
     The events meet ``tx`` first and then ``block``; with the events
     broadcast, each big table is scanned once and never shuffled, instead of
     joining every transaction with its block to date a few thousand rows.
     Transaction and block ids are unique, so each step keeps the events'
-    row count and the bound checked once holds for both joins.
+    row count and the bound checked once (``small``, counted here when not
+    given) holds for both joins.
     """
-    small = broadcast_within(events)
+    small = fits_broadcast(events) if small is None else small
     tx = ledger.tx.select(F.col("id").alias(tx_col), "block_id")
     blk = ledger.block.select(F.col("id").alias("block_id"), *block_cols)
-    with_tx = small.join(tx, tx_col)
-    with_tx = F.broadcast(with_tx) if small is not events else with_tx
-    return with_tx.join(blk, "block_id").drop("block_id")
+    with_tx = (F.broadcast(events) if small else events).join(tx, tx_col)
+    return (F.broadcast(with_tx) if small else with_tx).join(blk, "block_id").drop("block_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.functions.json import QUOTE_COLUMNS, as_list, first_quote, json_type, parse, text_at
-from stakeflow.operators.context import tx_block
+from stakeflow.operators.context import broadcast_within, date_by_block, fits_broadcast, tx_block
 from stakeflow.operators.ranking import row_number_over
 from stakeflow.sources.ledger import Ledger
 
@@ -52,18 +52,25 @@ def _registry(registry: DataFrame) -> tuple[DataFrame, list[str] | None]:
     return F.broadcast(reg), pushed
 
 
-def _spends_with_block(ledger: Ledger, registry: DataFrame) -> DataFrame:
+def _spends_with_block(ledger: Ledger, registry: DataFrame) -> tuple[DataFrame, bool]:
+    """Spends of publisher outputs, dated, and whether they are few enough to broadcast.
+
+    Publisher outputs are matched to the spends with a row-checked
+    broadcast, so ``tx_in`` is scanned without a shuffle; the spends are
+    counted (a map-only pass) and, within the bound, broadcast into the joins
+    with ``tx``, ``block`` and the metadata.
+    """
     reg, addresses = _registry(registry)
     outs = ledger.tx_out
     if addresses is not None:
         outs = outs.where(F.col("address").isin(addresses))
     outs = (outs.select(F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"), "address")
             .join(reg, "address"))
-    ctx = tx_block(ledger, block_cols=("epoch_no", "block_no", "time"))
-    return (ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
-            .join(outs, ["tx_out_id", "tx_out_index"])
-            .join(ctx, "tx_id")
-            .select("ticker", "tx_id", "epoch_no", "time", "tx_out_id", "tx_out_index", "block_no"))
+    spends = (ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
+              .join(broadcast_within(outs), ["tx_out_id", "tx_out_index"]))
+    small = fits_broadcast(spends)
+    dated = date_by_block(spends, "tx_id", ledger, ("epoch_no", "block_no", "time"), small)
+    return dated.select("ticker", "tx_id", "epoch_no", "time", "tx_out_id", "tx_out_index", "block_no"), small
 
 
 def publisher_spends(ledger: Ledger, registry: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def publisher_spends(ledger: Ledger, registry: DataFrame) -> DataFrame:
     The registry join runs first, on the outputs, so only publisher outputs
     reach the join with the spends.
     """
-    return _spends_with_block(ledger, registry).drop("block_no")
+    return _spends_with_block(ledger, registry)[0].drop("block_no")
 
 
 def price_feed_history(ledger: Ledger, registry: DataFrame) -> DataFrame:
@@ -83,9 +90,9 @@ def price_feed_history(ledger: Ledger, registry: DataFrame) -> DataFrame:
     it. Positions count by time within ticker and epoch, ties broken by
     spending transaction, metadata key, producing transaction and index.
     """
-    spends = _spends_with_block(ledger, registry)
+    spends, small = _spends_with_block(ledger, registry)
     meta = ledger.tx_metadata.select("tx_id", F.col("key").alias("m_key"), "json")
-    rows = spends.join(meta, "tx_id").withColumn("doc", parse("json"))
+    rows = (F.broadcast(spends) if small else spends).join(meta, "tx_id").withColumn("doc", parse("json"))
     order = ["time", "tx_id", "m_key", "tx_out_id", "tx_out_index"]
     part = ["oracle_ticker", "epoch_no"]
     quotes = [first_quote(F.col("doc"), pair, source).alias(f"{pair}_{source}".lower())
