@@ -132,12 +132,23 @@ def retired_pool_stake(spark, location):
 
 # --- rewards ---------------------------------------------------------------------------------
 
+def stored_pool_history(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """The pool history written once under the checkpoint folder and read back.
+
+    The reward queries use it twice (roles and owners); storing it computes it
+    once, cuts its lineage, and lets the small table be counted and broadcast.
+    """
+    return materialize(pools.pool_history(ledger), new_table_path(spark, "pool_history"))
+
+
 def reward_details(spark, location):
-    return rewards.reward_details(_ledger(spark, location))
+    ledger = _ledger(spark, location)
+    return rewards.reward_details(ledger, stored_pool_history(spark, ledger))
 
 
 def reward_summary(spark, location):
-    return rewards.reward_summary(_ledger(spark, location))
+    ledger = _ledger(spark, location)
+    return rewards.reward_summary(ledger, stored_pool_history(spark, ledger))
 
 
 def annualized_account_returns(spark, location):
