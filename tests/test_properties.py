@@ -5,7 +5,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -78,6 +78,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 10 ** 20), st.integers(1, 10 ** 20)), min_size=1, max_size=40),
        st.sampled_from([0, 6, 15]))
+@example(pairs=[(170_000_000_000_001, 17)], scale=15)
 def test_ratio_is_exact(spark, pairs, scale):
     df = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d in pairs], "n decimal(38,0), d decimal(38,0)")
     got = [r.r for r in df.select(ratio_half_up("n", "d", scale).alias("r")).collect()]
@@ -85,4 +86,6 @@ def test_ratio_is_exact(spark, pairs, scale):
         q = Fraction(n, d) * 10 ** scale
         whole = q.numerator // q.denominator
         want = whole + (1 if q - whole >= Fraction(1, 2) else 0)
-        assert r == Decimal(want).scaleb(-scale)
+        # Built from text, so the expected value is exact at any digit count (scaleb would round
+        # to the 28 digits of the default decimal context).
+        assert r == Decimal(f"{want}E-{scale}")
