@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeflow.operators.context import broadcast_within
 from stakeflow.sources.ledger import read_table
 from stakeflow.sources.schemas import EPOCH_PARTITION, LEDGER_TABLES, REFERENCES
 
@@ -33,6 +34,25 @@ def _dangling(tables: dict[str, DataFrame], name: str) -> DataFrame:
     return rows.agg(F.count(F.when(any_missing, 1)).cast("long").alias("dangling_refs"))
 
 
+def _repeated_rows(df: DataFrame) -> Column:
+    """Rows equal to another row counted before them, without shuffling whole rows.
+
+    Equal rows share their first column (the id), so only ids seen more than
+    once can hold repeats. Ids are counted with a map-side partial aggregate
+    (copies collapse before the shuffle, however many there are); the rows of
+    repeated ids, picked by a null-safe semi join (NULL ids included) with the
+    repeated ids broadcast when their count is within the bound, are the only
+    ones compared whole.
+    """
+    first = df.columns[0]
+    repeated = df.groupBy(first).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    in_repeated = repeated.agg(F.sum("n")).scalar()
+    keys = broadcast_within(repeated.select(F.col(first).alias("_key")))
+    rows = df.join(keys, df[first].eqNullSafe(keys["_key"]), "left_semi")
+    distinct_rows = rows.distinct().agg(F.count(F.lit(1))).scalar()
+    return F.coalesce(in_repeated, F.lit(0)) - distinct_rows
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, NULL ids, exact repeats and dangling references."""
     parts = []
@@ -41,10 +61,9 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         first = df.columns[0]
         counts = df.agg(F.count(F.lit(1)).alias("rows"),
                         F.count(F.when(F.col(first).isNull(), 1)).alias("key_nulls"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         parts.append(counts.select(
             F.lit(name).alias("table_name"), F.col("rows").cast("long"), F.col("key_nulls").cast("long"),
-            (F.col("rows") - distinct_rows).cast("long").alias("repeated_rows"),
+            _repeated_rows(df).cast("long").alias("repeated_rows"),
             _dangling(tables, name).scalar().alias("dangling_refs")))
     return reduce(DataFrame.unionByName, parts)
 

@@ -63,3 +63,16 @@ def test_jdbc_split_small_and_empty_tables():
     assert jdbc_split_options("pool_hash", 1, 3, 64)["numPartitions"] == "3"
     empty = jdbc_split_options("pool_hash", None, None, 64)
     assert "partitionColumn" not in empty and empty["dbtable"] == "pool_hash"
+
+
+def test_repeated_rows_counted_within_repeated_ids(spark):
+    from stakeflow.sources.ingest import _repeated_rows
+
+    # Made-up rows: exact copies, one id with two different rows, NULL ids with copies, and a unique row.
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "x"), (None, "x"), (None, "y"),
+            (3, "d"), (3, "d"), (3, "d")]
+    df = spark.createDataFrame(rows, "id long, v string")
+    got = spark.range(1).select(_repeated_rows(df).alias("r")).first().r
+    assert got == len(rows) - len(set(rows)) == 4
+    unique = spark.createDataFrame([(1, "a"), (2, "a")], "id long, v string")
+    assert spark.range(1).select(_repeated_rows(unique).alias("r")).first().r == 0
