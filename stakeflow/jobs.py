@@ -200,7 +200,16 @@ def pool_epoch_rewards(spark: SparkSession, location: str, table: str | None = N
 
 
 def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
-    """Merge per-pool epoch rewards into a stored table one epoch batch at a time.
+    """Merge per-pool epoch rewards into a stored table one epoch batch at a time (see
+    :func:`upsert_pool_epoch_rewards`) and return the stored table."""
+    table = table or new_table_path(spark, "pool_epoch_rewards_upsert")
+    upsert_pool_epoch_rewards(_ledger(spark, location), table)
+    return read_back(spark, table, ["epoch_no", "pool_id", "pool", "delegators", "stake", "rewards",
+                                    "overall_roa", "pledged_ada"])
+
+
+def upsert_pool_epoch_rewards(ledger: Ledger, table: str) -> None:
+    """Bring ``table`` up to date with every snapshot epoch of ``ledger``.
 
     Epochs are processed in ascending order. Each batch recomputes one epoch
     from that epoch's snapshots and rewards (certificates up to it decide the
@@ -209,8 +218,7 @@ def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | N
     ``{table}_progress`` lists finished epochs: a restarted run skips them, an
     epoch that arrives again is recomputed by calling :func:`merge_epoch`.
     """
-    table = table or new_table_path(spark, "pool_epoch_rewards_upsert")
-    ledger = _ledger(spark, location)
+    spark = ledger.epoch_stake.sparkSession
     log = ProgressLog(spark, f"{table}_progress")
     done = log.done()
     epochs = sorted(r.epoch_no for r in ledger.epoch_stake.select("epoch_no").distinct().collect()
@@ -220,8 +228,6 @@ def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | N
             continue
         merge_epoch(ledger, table, epoch)
         log.record(epoch)
-    return read_back(spark, table, ["epoch_no", "pool_id", "pool", "delegators", "stake", "rewards",
-                                    "overall_roa", "pledged_ada"])
 
 
 def merge_epoch(ledger: Ledger, table: str, epoch: int) -> None:
