@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakeflow.functions.columns import hex_lower
-from stakeflow.operators.context import tx_block
+from stakeflow.operators.context import broadcast_within, tx_block
 from stakeflow.operators.ranking import row_number_over
 from stakeflow.sources.ledger import Ledger
 
@@ -23,11 +23,13 @@ def block_producers(ledger: Ledger) -> DataFrame:
 
     Blocks of unknown leaders are dropped; leaders without a pool (genesis
     keys) or with a pool missing from ``pool_hash`` give NULL pool columns.
-    The leader and pool tables are one row per producer, so Spark broadcasts
-    them when their measured size allows.
+    The leader and pool tables are one row per producer, not per block, so
+    they are counted and broadcast within the bound and the blocks are
+    scanned without a shuffle.
     """
-    leaders = ledger.slot_leader.select(F.col("id").alias("slot_leader_id"), "pool_hash_id")
-    pools = ledger.pool_hash.select(F.col("id").alias("pool_hash_id"), F.col("view").alias("pool_hash"))
+    leaders = broadcast_within(ledger.slot_leader.select(F.col("id").alias("slot_leader_id"), "pool_hash_id"))
+    pools = broadcast_within(ledger.pool_hash.select(F.col("id").alias("pool_hash_id"),
+                                                     F.col("view").alias("pool_hash")))
     return (ledger.block.join(leaders, "slot_leader_id")
             .join(pools, "pool_hash_id", "left")
             .select(*ledger.block.columns, "pool_hash",

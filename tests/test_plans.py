@@ -46,6 +46,10 @@ def test_certificates_and_notices_are_dated_without_any_shuffle(ledger):
         assert not _shuffles(plan) and "BroadcastHashJoin" in plan
 
 
+def test_blocks_meet_their_producers_without_a_shuffle(ledger):
+    assert not _shuffles(_plan(chain.block_producers(ledger)))
+
+
 def test_publisher_spends_and_feed_history_use_no_shuffle_join(spark, ledger):
     registry = spark.createDataFrame(REGISTRY, "ticker string, address string")
     assert not _shuffles(_plan(feeds.publisher_spends(ledger, registry)))
