@@ -15,36 +15,37 @@ from stakeflow.operators.storage import RoundTables
 from stakeflow.session import new_table_path
 
 
-def membership_components(members: DataFrame, node: str, group: str, max_rounds: int = 200) -> DataFrame:
+def membership_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes that share a group, labelled by their smallest node.
 
     ``members`` lists (node, group) memberships, e.g. (address, spending
     transaction). Nodes are linked through groups rather than pairwise, so a
-    group of *k* members costs *k* rows, never *k²*. Each round sends the
-    smallest label of each group back to its members, then jumps each label
-    to its own label (pointer jumping), which shortens long chains quickly.
-    The loop ends when a round changes no label; it raises if ``max_rounds``
-    pass first.
+    group of *k* members costs *k* rows, never *k²*. In each round every node
+    finds the smallest label among its groups and passes it on to the node its
+    old label names, so whole trees of labels merge at once; then each label
+    jumps to its own label. Rounds grow with the logarithm of the longest
+    chain. The loop ends when a round changes no label.
     """
     spark = members.sparkSession
     rounds = RoundTables(spark, new_table_path(spark, "components"))
     m = rounds.cut(members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), pinned=True)
     labels = rounds.cut(m.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
+    while True:
         group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        best = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("cand"))
-        step = (labels.join(best, "n", "left")
-                .select("n", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label")))
-        hop = step.select(F.col("n").alias("h"), F.col("label").alias("hl"))
-        jumped = (step.join(hop, step.label == hop.h, "left")
-                  .select("n", "old", F.least("label", F.coalesce("hl", "label")).alias("label")))
-        jumped = rounds.cut(jumped)
+        best = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label"))
+        # A node's smallest label reaches the node itself and the root it pointed at.
+        merged = (labels.select("n", F.col("label").alias("root")).join(best, "n")
+                  .select(F.explode(F.array(F.struct("n", "label"), F.struct(F.col("root").alias("n"), "label"))).alias("x"))
+                  .groupBy("x.n").agg(F.min("x.label").alias("label")))
+        hop = merged.select(F.col("n").alias("h"), F.col("label").alias("hl"))
+        jumped = rounds.cut(merged.join(hop, F.col("label") == F.col("h"))
+                            .join(labels.withColumnRenamed("label", "old"), "n")
+                            .select("n", "old", F.col("hl").alias("label")))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("n", "label")
         if changed == 0:
             rounds.close()
             return labels.select(F.col("n").alias(node), F.col("label"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping: float = 0.85,

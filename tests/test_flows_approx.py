@@ -74,6 +74,22 @@ def test_flow_rank_matches_power_iteration(spark, sf0001):
         assert got[a] == pytest.approx(rank[i], abs=1e-9)
 
 
+def test_long_chain_of_addresses_settles_in_few_rounds(spark, monkeypatch):
+    import random
+
+    from stakeflow.operators import graph
+
+    names = [f"a{i:05d}" for i in range(2000)]
+    random.Random(7).shuffle(names)
+    chain = [(name, i) for i, pair in enumerate(zip(names, names[1:])) for name in pair]
+    written = []
+    cut = graph.RoundTables.cut
+    monkeypatch.setattr(graph.RoundTables, "cut", lambda self, df, pinned=False: written.append(1) or cut(self, df, pinned))
+    labels = graph.membership_components(spark.createDataFrame(chain, "node string, grp int"), "node", "grp").collect()
+    assert len(labels) == 2000 and {r.label for r in labels} == {"a00000"}
+    assert len(written) < 30
+
+
 def test_distinct_addresses_within_bounds(spark, sf001):
     ledger = read_ledger(spark, sf001)
     got = {r.epoch_no: r.approx_addresses for r in approx.approx_distinct_addresses(ledger).collect()}
