@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.llm import decontamination, near_duplicates
+from stakeflow.llm import decontamination, near_duplicates, packing, token_files
+from stakeflow.session import new_table_path
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def benchmark_overlaps(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document stands in benchmark items, and in which."""
     found = decontamination.find_overlaps(_table(spark, location, "documents").select("doc_id", "text"),
@@ -27,3 +35,17 @@ def near_duplicates_by_fingerprint(spark: SparkSession, location: str) -> DataFr
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, location, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_file_round_trip(spark: SparkSession, location: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents as compact files, read them back, and sum up each document."""
+    path = new_table_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, location, "documents"), path, tokenizer or _tokenizer("byte_bpe_50k.json"), end_id)
+    ids = token_files.read_token_files(spark, path)
+    return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, location: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    packed = packing.pack(_table(spark, location, "documents"), tokenizer or _tokenizer("word_bpe_49k.json"), end_id)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
