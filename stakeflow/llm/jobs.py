@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.llm import decontamination, near_duplicates, packing, token_files
+from stakeflow.llm import (decontamination, inner_products, near_duplicates, packing, quality, repeated_passages, secrets,
+                           token_counts, token_files, url_filters)
 from stakeflow.session import new_table_path
 
 
@@ -49,3 +50,46 @@ def packed_sequences(spark: SparkSession, location: str, tokenizer: str | None =
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     packed = packing.pack(_table(spark, location, "documents"), tokenizer or _tokenizer("word_bpe_49k.json"), end_id)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def secret_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Every candidate for a credential in the documents, with the forest's verdict; the string itself only as a digest."""
+    found = secrets.find_secrets(_table(spark, location, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "ordinal", F.length("candidate").alias("length"), F.sha2(F.col("candidate").cast("binary"), 256).alias("sha256"),
+                        "score", "is_secret")
+
+
+def document_token_counts(spark: SparkSession, location: str, model: str | None = None) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    vocabulary = token_counts.ranked_vocabulary(model or _tokenizer("piece_bpe_32k.model"))
+    return token_counts.with_token_counts(_table(spark, location, "documents").select("doc_id", "text"), vocabulary, keep_text=False)
+
+
+def top_inner_products(spark: SparkSession, location: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = _table(spark, location, "embeddings")
+    return inner_products.top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+SITE_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+              ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Which rule decides on each page's URL, and how."""
+    rules = spark.createDataFrame(SITE_RULES, "verdict string, host string, path string")
+    return url_filters.judge_urls(_table(spark, location, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def repeated_passages_of_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Passages of 20 words and more that repeat an earlier one."""
+    return repeated_passages.repeated_passages(_table(spark, location, "documents"))
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = quality.with_quality(docs.select("doc_id", "text"), model, keep_text=False)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ REMEMBERED_PIECES = 1_000_000
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
 
-class _Numbers(dict):
+class PieceNumbers(dict):
     """Numbers pieces in the order they are first seen and lists the new ones."""
 
     def __init__(self):
@@ -23,6 +23,14 @@ class _Numbers(dict):
         self[piece] = number = len(self)
         return number
 
+    def of(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, pieces), np.int32, len(pieces))
+
+    def take_new(self) -> list[str]:
+        """Pieces first seen since the last call."""
+        new, self.new = self.new, []
+        return new
+
 
 class PieceEncoder:
     """Encodes texts as ``tokenizer.encode(text, add_special_tokens=False)`` does, several times faster.
@@ -39,14 +47,14 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers()
+        self.numbers = PieceNumbers()
         self.ids = np.zeros(0, dtype=np.int32)
         self.sizes = np.zeros(0, dtype=np.int64)
         self.starts = np.zeros(0, dtype=np.int64)
         self.loose = self.open = self.mark = np.zeros(0, dtype=bool)
 
     def _learn(self) -> None:
-        new, self.numbers.new = self.numbers.new, []
+        new = self.numbers.take_new()
         ids, sizes = [self.ids], [self.sizes]
         for i in range(0, len(new), 1000):
             # A piece marked with a NUL stands as it is, and so does one that begins with its own separator.
@@ -61,9 +69,6 @@ class PieceEncoder:
         self.open = np.r_[self.open, np.fromiter((p != "\0" and not p[-1:].isalnum() for p in new), bool, len(new))]
         self.mark = np.r_[self.mark, np.fromiter((p[:1] in (",", ".") for p in new), bool, len(new))]
 
-    def _number(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces))
-
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         if len(self.numbers) > REMEMBERED_PIECES:
@@ -72,7 +77,7 @@ class PieceEncoder:
         for i, text in enumerate(map(bytes.decode, texts)):
             pieces = text.replace("\n", " \n").replace(",", " ,").replace(".", " .").split(" ")
             pieces[0] = "\0" + pieces[0]
-            numbers.append(self._number(pieces))
+            numbers.append(self.numbers.of(pieces))
             if "\0" in text:
                 unsafe.append(i)
         self._learn()
@@ -81,7 +86,7 @@ class PieceEncoder:
             if (self.loose[before] | self.open[before] & self.mark[after]).any():
                 unsafe.append(i)
         for i in unsafe:
-            numbers[i] = self._number(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
+            numbers[i] = self.numbers.of(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
         self._learn()
         pieces = np.concatenate(numbers) if numbers else np.zeros(0, dtype=np.int32)
         sizes = self.sizes[pieces]
