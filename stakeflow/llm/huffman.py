@@ -42,18 +42,20 @@ class HuffmanCode:
         used = np.flatnonzero(lengths)
         order = used[np.argsort(lengths[used], kind="stable")]
         spans = 1 << (self.width - lengths[order])
-        self.codes = np.zeros(len(lengths), dtype=np.uint64)
-        self.codes[order] = (np.cumsum(spans) - spans) >> (self.width - lengths[order])
+        # Code and length of a symbol in one number, read together.
+        self.coded = np.zeros(len(lengths), dtype=np.int32)
+        self.coded[order] = ((np.cumsum(spans) - spans) >> (self.width - lengths[order])) << 5 | lengths[order]
         self.symbols = np.zeros(1 << self.width, dtype=np.int32)
         self.symbols[:spans.sum()] = np.repeat(order, spans)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The ids as one run of bits, and the bit offset of every 512th id."""
-        sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
+        coded = self.coded[ids]
+        sizes = coded & 31
+        ends = np.cumsum(sizes, dtype=np.int64)
         starts = ends - sizes
         words = starts >> 5
-        shifted = self.codes[ids] << (64 - (starts & 31) - sizes).astype(np.uint64)
+        shifted = (coded >> 5).astype(np.uint64) << (64 - (starts & 31) - sizes).astype(np.uint64)
         n = (int(ends[-1]) >> 5) + 2 if len(ids) else 2
         # Codes fill separate bits, so adding them up joins them; sums below 2^32 are exact.
         bits = np.bincount(words, weights=(shifted >> np.uint64(32)).astype(np.float64), minlength=n)
@@ -65,10 +67,10 @@ class HuffmanCode:
         words = np.frombuffer(bits, dtype=">u4").astype(np.uint64)
         pairs = (words[:-1] << np.uint64(32)) | words[1:]
         at = np.asarray(checkpoints, dtype=np.int64).copy()
-        ids = np.zeros((len(at), CHECKPOINT_EVERY), dtype=np.int32)
+        ids = np.zeros((CHECKPOINT_EVERY, len(at)), dtype=np.int32)
         mask = np.uint64((1 << self.width) - 1)
         for step in range(min(CHECKPOINT_EVERY, count)):
             window = pairs[np.minimum(at >> 5, len(pairs) - 1)] >> (64 - self.width - (at & 31)).astype(np.uint64)
-            ids[:, step] = self.symbols[window & mask]
-            at += self.lengths[ids[:, step]]
-        return ids.ravel()[:count]
+            ids[step] = self.symbols[window & mask]
+            at += self.lengths[ids[step]]
+        return ids.T.ravel()[:count]

@@ -38,7 +38,7 @@ def _ordered_ids(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id
     order = ["doc_id", F.xxhash64("text")]
     parts = (docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
              .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
-    return with_text_columns(parts, "text", "first bigint, ids binary", start, keep_text=False)
+    return with_text_columns(parts, "text", "first bigint, ids binary", start, keep_text=False, keep=tokenizer)
 
 
 def _id_counts(ids: DataFrame, kind: np.dtype, vocabulary: int) -> np.ndarray:
@@ -46,8 +46,9 @@ def _id_counts(ids: DataFrame, kind: np.dtype, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for row in batch.column(0):
-                counts += np.bincount(np.frombuffer(row.as_buffer(), kind), minlength=vocabulary)
+            sizes = pa.compute.binary_length(batch.column(0)).to_numpy(zero_copy_only=False)
+            for rows in slices(batch, sizes):
+                counts += np.bincount(np.frombuffer(b"".join(rows.column(0).to_pylist()), kind), minlength=vocabulary)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
