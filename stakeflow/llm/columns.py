@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+_KEPT: dict[str, object] = {}
+
+
+def kept_between_tasks(key: str, make: Callable[[], object]):
+    """What ``make`` returns, kept in this Python worker for as long as its tasks ask for the same key."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
 
 
 def column(name: str) -> Column:
@@ -34,11 +43,12 @@ def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = SLICE_BYTES) -
 
 def with_text_columns(df: DataFrame, text: str, fields: str,
                       start: Callable[[], Callable[[list[bytes]], Sequence[pa.Array]]],
-                      keep_text: bool = True) -> DataFrame:
+                      keep_text: bool = True, keep: str | None = None) -> DataFrame:
     """``df`` with columns computed from the whole UTF-8 texts of column ``text``.
 
     ``fields`` declares the new columns. ``start`` runs once in each task and
-    returns the function from a list of texts to their arrays. A NULL text
+    returns the function from a list of texts to their arrays; ``keep`` names
+    what it keeps between tasks, and anything else is let go. A NULL text
     counts as empty. A column of ``df`` with the name of a new one is replaced.
     """
     added = StructType.fromDDL(fields)
@@ -52,6 +62,8 @@ def with_text_columns(df: DataFrame, text: str, fields: str,
     schema = StructType([source.schema[i] for i in range(len(kept))] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if keep not in _KEPT:
+            _KEPT.clear()
         compute = start()
         for batch in batches:
             sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)

@@ -58,12 +58,14 @@ def _stretches(numbers: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarr
 
 def _search(texts: list[bytes], phrases: Phrases) -> list[pa.Array]:
     """Index one shard of texts and look up every phrase in it."""
-    words = [t.translate(WORD_BYTES).split() for t in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    numbers = np.zeros(int(sizes.sum()) + len(words), dtype=np.int64)  # an unknown word parts two texts
-    begins = np.r_[0, np.cumsum(sizes + 1)][:-1]
-    for begin, size, own in zip(begins.tolist(), sizes.tolist(), words):
-        numbers[begin:begin + size] = np.fromiter(map(phrases.vocabulary.get, own, repeat(0)), np.int64, size)
+    numbers, known = [], phrases.vocabulary.get
+    for text in texts:
+        own = text.translate(WORD_BYTES).split()
+        own.append(b"")  # no word, so it parts two texts
+        numbers.append(np.fromiter(map(known, own, repeat(0)), np.int32, len(own)))
+    sizes = np.fromiter(map(len, numbers), np.int64, len(numbers)) - 1
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    numbers = np.concatenate([*numbers, np.zeros(0, dtype=np.int32)])
     hit = np.zeros(len(numbers) + 1, dtype=np.int64)
     items: dict[int, set[str]] = {}
     symbols, places = _stretches(numbers, phrases.shortest)

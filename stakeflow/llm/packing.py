@@ -63,7 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_
         return cut
 
     rows = with_text_columns(docs.select(column(doc_id).alias("doc_id"), column(text).alias("text")), "text", fields, start,
-                             keep_text=False)
+                             keep_text=False, keep=tokenizer)
     each = F.posexplode(F.arrays_zip("crcs", "pieces") if keep_ids else F.arrays_zip("crcs")).alias("i", "piece")
     begin = (F.col("i") * length).cast("bigint")
     return rows.select("doc_id", "doc_tokens", each).select(

@@ -7,7 +7,10 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
+from stakeflow.llm.columns import kept_between_tasks
+
 REMEMBERED_PIECES = 1_000_000
+FREQUENT_PIECES = 250_000
 # White space as the tokenizers see it: without the four ASCII separators that Python adds.
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
@@ -44,14 +47,21 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.model._resize_cache(0)  # a second memory of the same pieces only costs time
+        self.numbers, self.uses = PieceNumbers(), np.zeros(0, dtype=np.int64)
         self._forget()
 
     def _forget(self) -> None:
+        """Start anew with the pieces used most, since most others never come again."""
+        most_used = set(np.argsort(-self.uses, kind="stable")[:FREQUENT_PIECES].tolist())
+        kept = [piece for number, piece in enumerate(self.numbers) if number in most_used]
         self.numbers = PieceNumbers()
+        self.numbers.of(kept)
+        self.uses = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
-        self.sizes = np.zeros(0, dtype=np.int64)
-        self.starts = np.zeros(0, dtype=np.int64)
+        self.sizes = self.starts = np.zeros(0, dtype=np.int32)
         self.loose = self.open = self.mark = np.zeros(0, dtype=bool)
+        self._learn()
 
     def _learn(self) -> None:
         new = self.numbers.take_new()
@@ -62,8 +72,9 @@ class PieceEncoder:
             found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, dtype=np.int32))
             sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words)))
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes).astype(np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.uses = np.r_[self.uses, np.zeros(len(new), dtype=np.int64)]
         # Pieces after which no cut is safe, and those after which none is safe before a comma or full stop.
         self.loose = np.r_[self.loose, np.fromiter((p == "" or p[-1].isspace() for p in new), bool, len(new))]
         self.open = np.r_[self.open, np.fromiter((p != "\0" and not p[-1:].isalnum() for p in new), bool, len(new))]
@@ -89,22 +100,19 @@ class PieceEncoder:
             numbers[i] = self.numbers.of(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
         self._learn()
         pieces = np.concatenate(numbers) if numbers else np.zeros(0, dtype=np.int32)
+        self.uses += np.bincount(pieces, minlength=len(self.uses))
         sizes = self.sizes[pieces]
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[pieces] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        at = np.repeat(self.starts[pieces] - (ends - sizes), sizes)
+        at += np.arange(len(at))
         of_text = np.cumsum([len(n) for n in numbers], dtype=np.int64)
         totals = np.r_[0, ends][of_text]
         return self.ids[at], np.diff(totals, prepend=0)
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
 def encoder(path: str) -> PieceEncoder:
-    """The encoder of this Python worker for a tokenizer file; its pieces serve all tasks that the worker runs."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
-    return _ENCODERS[path]
+    """The encoder of this Python worker for a tokenizer file; its pieces serve one task after another."""
+    return kept_between_tasks(path, lambda: PieceEncoder(path))
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
