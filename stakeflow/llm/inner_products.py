@@ -14,8 +14,9 @@ from stakeflow.operators.storage import materialize
 from stakeflow.session import new_table_path
 
 HEAD_VECTORS = 4096
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 2048
 ROWS = 1024
+QUERIES = 128
 
 
 def whole_vectors(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> DataFrame:
@@ -60,13 +61,16 @@ class _Search:
                 break
             rotated = vectors[rows] @ self.rotation
             rest = np.linalg.norm(rotated[:, self.head:], axis=1)
-            bound = self.rotated[open_, :self.head] @ rotated[:, :self.head].T + np.outer(self.rest[open_], rest)
-            query, row = np.nonzero(bound + slack[open_, None] >= self.least[open_, None])
-            query, row = open_[query], rows[row]
-            other = ids[row] != self.ids[query]
-            query, row = query[other], row[other]
-            scores = np.einsum("ij,ij->i", self.queries[query], vectors[row])
-            self._keep(np.stack([query, scores, ids[row]], axis=1))
+            for part in range(0, len(open_), QUERIES):
+                own = open_[part:part + QUERIES]
+                bound = self.rotated[own, :self.head] @ rotated[:, :self.head].T + np.outer(self.rest[own], rest)
+                query, row = np.nonzero(bound + slack[own, None] >= self.least[own, None])
+                query, row = own[query], rows[row]
+                other = ids[row] != self.ids[query]
+                query, row = query[other], row[other]
+                if len(query):
+                    scores = np.einsum("ij,ij->i", self.queries[query], vectors[row])
+                    self._keep(np.stack([query, scores, ids[row]], axis=1))
 
     def _keep(self, new: np.ndarray) -> None:
         new = new[new[:, 1] >= self.least[new[:, 0]]]
@@ -94,7 +98,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, vec_
     its vectors from the longest down: a rotation onto their main directions
     puts most of a product into a quarter of the components, the lengths of
     the rest bound what is missing, and only pairs that may still enter the
-    result are multiplied out. Queries are taken in blocks of 4,096.
+    result are multiplied out. Queries are taken in blocks of about 2,048.
     """
     spark = vectors.sparkSession
     rows = materialize(whole_vectors(vectors, vec_id, embedding, scale), new_table_path(spark, "whole-vectors"))

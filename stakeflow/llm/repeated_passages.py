@@ -17,6 +17,7 @@ from stakeflow.session import new_table_path
 # A unit is a line, or a sentence within a line.
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?]++(?!\s)[^\n.!?]*)*[.!?]*")
 UNITS = "array<struct<digest: binary, start: bigint, end: bigint, words: bigint>>"
+BROADCAST_UNITS = 100_000
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 
@@ -55,7 +56,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_i
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "unit")
     repeated = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     repeated = materialize(repeated, new_table_path(spark, "repeated-units"))
-    later = units.join(broadcast_within(repeated), "digest").where(
+    later = units.join(broadcast_within(repeated, BROADCAST_UNITS), "digest").where(
         (F.col("row") != F.col("first.row")) | (F.col("unit") != F.col("first.unit")))
     run = F.col("unit") - F.row_number().over(Window.partitionBy("row").orderBy("unit"))
     return (later.withColumn("run", run).groupBy("row", "run")
