@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import re
 from decimal import Decimal
 
@@ -36,6 +38,13 @@ def utf8_text_strict(c: str | Column) -> Column:
     return F.validate_utf8(col(c).cast("string"))
 
 
+def wall_time(moment: dt.datetime) -> Column:
+    """``moment`` as a timestamp without zone, the same in every session; one with a zone is taken to UTC first."""
+    if moment.tzinfo:
+        moment = moment.astimezone(dt.UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or NULL."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

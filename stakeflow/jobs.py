@@ -11,6 +11,7 @@ Jobs that write tables put them in a new folder under the session's
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,7 +201,7 @@ def pool_epoch_rewards(spark: SparkSession, location: str, table: str | None = N
 
 
 def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
-    """Merge per-pool epoch rewards into a stored table one epoch batch at a time (see
+    """Merge per-pool epoch rewards of new and changed epochs into a stored table (see
     :func:`upsert_pool_epoch_rewards`) and return the stored table."""
     table = table or new_table_path(spark, "pool_epoch_rewards_upsert")
     upsert_pool_epoch_rewards(_ledger(spark, location), table)
@@ -208,35 +209,58 @@ def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | N
                                     "overall_roa", "pledged_ada"])
 
 
-def upsert_pool_epoch_rewards(ledger: Ledger, table: str) -> None:
-    """Bring ``table`` up to date with every snapshot epoch of ``ledger``.
+def _epoch_marks(rows: DataFrame, epoch: str) -> dict[int, str]:
+    """A fingerprint of the rows of each epoch, whatever their order."""
+    marks = rows.groupBy(F.col(epoch).alias("epoch")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hash"))
+    return {r.epoch: f"{r.n}:{r.hash}" for r in marks.collect() if r.epoch is not None}
 
-    Epochs are processed in ascending order. Each batch recomputes one epoch
-    from that epoch's snapshots and rewards (certificates up to it decide the
-    owners) and replaces exactly that epoch's partition, so a key present in
-    the table is replaced and a new one inserted. A progress log under
-    ``{table}_progress`` lists finished epochs: a restarted run skips them, an
-    epoch that arrives again is recomputed by calling :func:`merge_epoch`.
+
+def upsert_pool_epoch_rewards(ledger: Ledger, table: str) -> list[int]:
+    """Bring ``table`` up to date with every snapshot epoch of ``ledger``; returns the epochs it redid.
+
+    Rewards become spendable two epochs after their snapshot, and rows may
+    arrive late, so a progress log under ``{table}_progress`` keeps a
+    fingerprint of each epoch's snapshots, rewards and certificates so far.
+    Epochs whose input is new or has changed are recomputed together and
+    replace their partitions wholly; the others aren't touched. A run that
+    stops midway is made good by the next.
     """
-    spark = ledger.epoch_stake.sparkSession
-    log = ProgressLog(spark, f"{table}_progress")
+    log = ProgressLog(ledger.epoch_stake.sparkSession, f"{table}_progress")
+    stakes, earned = _epoch_marks(ledger.epoch_stake, "epoch_no"), _epoch_marks(ledger.reward, "earned_epoch")
+    certificates = _epoch_marks(pools.dated_certificates(ledger), "epoch_no")
+    marks = {}
+    for epoch, mark in stakes.items():
+        known = sorted((e, m) for e, m in certificates.items() if e <= epoch)
+        marks[epoch] = hashlib.sha256(repr((mark, earned.get(epoch), known)).encode()).hexdigest()
     done = log.done()
-    epochs = sorted(r.epoch_no for r in ledger.epoch_stake.select("epoch_no").distinct().collect()
-                    if r.epoch_no is not None)
-    for epoch in epochs:
-        if epoch in done:
-            continue
-        merge_epoch(ledger, table, epoch)
-        log.record(epoch)
-
-
-def merge_epoch(ledger: Ledger, table: str, epoch: int) -> None:
-    """Recompute one epoch of per-pool rewards and replace it in ``table``."""
-    batch = ledger.replace(epoch_stake=ledger.epoch_stake.where(F.col("epoch_no") == epoch),
-                           reward=ledger.reward.where(F.col("earned_epoch") == epoch))
+    changed = sorted(epoch for epoch, mark in marks.items() if done.get(epoch) != mark)
+    if changed:
+        merge_epochs(ledger, table, changed)
+        log.record({epoch: marks[epoch] for epoch in changed})
+    return changed
+
+
+def merge_epochs(ledger: Ledger, table: str, epochs: list[int]) -> None:
+    """Recompute some epochs of per-pool rewards and replace them in ``table``."""
+    batch = ledger.replace(epoch_stake=ledger.epoch_stake.where(F.col("epoch_no").isin(epochs)),
+                           reward=ledger.reward.where(F.col("earned_epoch").isin(epochs)))
     replace_partitions(rewards.pool_epoch_rewards(batch), table, "epoch_no")
 
 
+def reward_lag(spark: SparkSession, location: str, expected_gap: int = 2) -> DataFrame:
+    payments = [spark.read.parquet(f"{location}/{name}.parquet") for name in ("reward", "instant_reward")]
+    return rewards.reward_lag(*payments, expected_gap)
+
+
+def pool_saturation(spark: SparkSession, location: str) -> DataFrame:
+    return rewards.pool_saturation(_ledger(spark, location), spark.read.parquet(f"{location}/epoch_param.parquet"))
+
+
+def pool_live_epochs(spark, location):
+    return pools.pool_live_epochs(_ledger(spark, location))
+
+
 # --- assets ----------------------------------------------------------------------------------
 
 def asset_mints(spark, location, policy: str | None = None):
@@ -376,7 +400,7 @@ def stream_latest_prices(spark: SparkSession, location: str, out: str | None = N
     out = out or new_table_path(spark, "stream_latest_prices")
     ledger = _ledger(spark, location)
     run_to_end(sj.latest_prices_stream(ledger_stream(spark, location, "tx_metadata"), ledger.tx, ledger.block, out))
-    return spark.read.parquet(f"{out}/latest")
+    return sj.latest_prices(spark, out)
 
 
 def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int = 2,

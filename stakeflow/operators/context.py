@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeflow.functions.columns import wall_time
 from stakeflow.sources.ledger import Ledger
 
 # Most rows a small side may have to be broadcast; a few hundred bytes each keeps it far below
@@ -33,7 +34,7 @@ def dated_spends(ledger: Ledger) -> DataFrame:
 
 def spent_keys_as_of(ledger: Ledger, as_of) -> DataFrame:
     """(tx_out_id, tx_out_index) of outputs spent at or before ``as_of``."""
-    return (dated_spends(ledger).where(F.col("spent_time") <= F.lit(as_of))
+    return (dated_spends(ledger).where(F.col("spent_time") <= wall_time(as_of))
             .select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index")))
 
 

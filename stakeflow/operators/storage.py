@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -35,29 +34,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 
 class ProgressLog:
-    """Which batches of a restartable job are complete, kept as files in a folder.
+    """Which batches of a restartable job are complete and from what input, kept as a table.
 
     A batch is recorded only after its output is written; a batch whose output
     was written but not recorded is simply redone, which the idempotent writes
-    allow.
+    allow. ``mark`` stands for the input a batch was made from: a batch whose
+    input has another mark by now is due again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def done(self) -> set[int]:
-        try:
-            rows = self.spark.read.parquet(self.path).select("batch").distinct().collect()
-        except Exception as error:  # a log that does not exist yet lists nothing
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return set()
-            raise
-        return {r.batch for r in rows}
+    def done(self) -> dict[int, str]:
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            return {}
+        return {r.batch: r.mark for r in self.spark.read.schema("mark string, batch int").parquet(self.path).collect()}
 
-    def record(self, batch: int) -> None:
-        (self.spark.range(1).select(F.lit(batch).cast("int").alias("batch"))
-         .write.mode("overwrite").parquet(f"{self.path}/batch={batch}"))
+    def record(self, marks: dict[int, str]) -> None:
+        replace_partitions(self.spark.createDataFrame(list(marks.items()), "batch int, mark string"), self.path, "batch")
 
 
 class RoundTables:
@@ -125,7 +121,6 @@ class FoldedBatches:
         self.combine = combine
         self.fold_every = fold_every
         self.written: set[str] = set()
-        self.since_fold = 0
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -158,8 +153,9 @@ class FoldedBatches:
         path = f"{self.root}/batch-{batch_id}"
         df.write.mode("overwrite").parquet(path)
         self.written.add(path)
-        self.since_fold += 1
-        if self.since_fold >= self.fold_every:
+        # Folders of earlier runs count too, so short runs also come to fold.
+        upto, _ = self._layout()
+        if sum(n > upto for n in self._entries("batch-")) >= self.fold_every:
             self.fold()
 
     def read(self) -> DataFrame:
@@ -170,7 +166,6 @@ class FoldedBatches:
 
     def fold(self) -> None:
         """Combine the newest base with later batches into a new base, then drop what it replaces."""
-        self.since_fold = 0
         upto, paths = self._layout()
         batch_ids = sorted(n for n in self._entries("batch-") if n > upto)
         if not batch_ids:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.operators.context import tx_block
-from stakeflow.operators.sketches import misra_gries
 from stakeflow.sources.ledger import Ledger
 
 # HLL sketch size: 2^14 registers give about 0.8% relative standard error,
@@ -14,8 +13,8 @@ from stakeflow.sources.ledger import Ledger
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / 10000.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters per summary: error at most N / 2001 rows.
-HEAVY_HITTER_COUNTERS = 2_000
+# Addresses the frequent-items sketch keeps at once; one with a larger share of the rows than about 3 in 10,000 is always among them.
+TRACKED_ADDRESSES = 10_000
 
 
 def _epoch_outputs(ledger: Ledger) -> DataFrame:
@@ -41,14 +40,9 @@ def approx_value_quantiles(ledger: Ledger) -> DataFrame:
 
 
 def approx_top_receivers(ledger: Ledger, k: int = 100) -> DataFrame:
-    """At most ``k`` addresses receiving the most outputs, with estimated counts.
-
-    Every address with more than 1% of all outputs is among the candidates
-    (its estimate is at least its count less 0.05% of all rows); estimates
-    are within 0.05% of the row count below the true counts.
-    """
+    """At most ``k`` addresses receiving the most outputs, with estimated counts, from Spark's frequent-items sketch."""
     if k <= 0:
         raise ValueError("k must be positive")
-    hitters = misra_gries(ledger.tx_out.select("address"), "address", HEAVY_HITTER_COUNTERS)
-    return (hitters.orderBy(F.col("estimate").desc(), F.col("item").asc()).limit(k)
-            .select(F.col("item").alias("address"), F.col("estimate").alias("approx_outputs")))
+    top = ledger.tx_out.where("address is not null").agg(
+        F.expr(f"approx_top_k(address, {k}, {max(k, TRACKED_ADDRESSES)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("address"), F.col("t.count").alias("approx_outputs"))

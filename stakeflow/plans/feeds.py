@@ -21,23 +21,18 @@ REGISTRY_BROADCAST_LIMIT = 100_000
 # so Parquet row groups without a publisher address are skipped.
 REGISTRY_PUSHDOWN_LIMIT = 1_000
 
-# The four mainnet publishers: ticker, name, description, address.
+# The four mainnet publishers: ticker and address.
 MAINNET_PUBLISHERS = (
-    ("NUTS", "StakeNuts.com", "StakeNuts nut.link oracle pool",
-     "addr1q85yx2w7ragn5sx6umgmtjpc3865s9sg59sz4rrh6f90kgwfwlzu3w8ttacqg89mkdgwshwnplj5c5n9f8dhp0h55q2q7qm63t"),
-    ("STKHO", "STKH Oracle", "A Cardano Oracle - For the Community, by the Community.",
-     "addr1v8w6wfzljnzdrwq6patkas35pgjzc3xlggpz70kaldsetcsrw3ep4"),
-    ("CRFA", "CardanoFans", "CardanoFans - we believe in access to financial system for everybody",
-     "addr1v8yczm692pktwlvjfgwucrullt6af0lme7rh97fhfw2fgjc4chr79"),
-    ("CANUK", "Cardano Canucks Oracles", "A Canadian oracle provider operated by Cardano Canucks Stake Pool",
-     "addr1qygvjldfxxhp7q96w729c6gvq7hy6pfc937jqlvpms2833rah0c4wey5zfgnuar9eyf6q7pzjzv56c542q7zctpkz9wqay69js"),
+    ("NUTS", "addr1q85yx2w7ragn5sx6umgmtjpc3865s9sg59sz4rrh6f90kgwfwlzu3w8ttacqg89mkdgwshwnplj5c5n9f8dhp0h55q2q7qm63t"),
+    ("STKHO", "addr1v8w6wfzljnzdrwq6patkas35pgjzc3xlggpz70kaldsetcsrw3ep4"),
+    ("CRFA", "addr1v8yczm692pktwlvjfgwucrullt6af0lme7rh97fhfw2fgjc4chr79"),
+    ("CANUK", "addr1qygvjldfxxhp7q96w729c6gvq7hy6pfc937jqlvpms2833rah0c4wey5zfgnuar9eyf6q7pzjzv56c542q7zctpkz9wqay69js"),
 )
 
 
 def mainnet_registry(spark: SparkSession) -> DataFrame:
-    """The mainnet publisher registry as ``(ticker, name, description, address)``."""
-    return spark.createDataFrame(list(MAINNET_PUBLISHERS), "ticker string, name string, description string, "
-                                                             "address string")
+    """The mainnet publisher registry as ``(ticker, address)``."""
+    return spark.createDataFrame(list(MAINNET_PUBLISHERS), "ticker string, address string")
 
 
 def _registry(registry: DataFrame) -> tuple[DataFrame, list[str] | None]:

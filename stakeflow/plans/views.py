@@ -34,8 +34,10 @@ def view_builders(registry: DataFrame | None = None) -> dict[str, Callable[[Ledg
 def publish_views(spark: SparkSession, ledger: Ledger, registry: DataFrame | None = None) -> DataFrame:
     """Register every relation as a temporary view, replacing any of the same name.
 
-    Views hold plans, not data, so each read evaluates over the tables as they
-    are then. Returns ``(view_name, column_count)``.
+    Views hold plans, not data: each read evaluates over the files that were
+    there when the views were published or last refreshed, so call
+    :func:`refresh_views` after new files have arrived. Returns
+    ``(view_name, column_count)``.
     """
     published = []
     for name, build in view_builders(registry).items():
@@ -45,6 +47,12 @@ def publish_views(spark: SparkSession, ledger: Ledger, registry: DataFrame | Non
     return spark.createDataFrame(published, "view_name string, column_count int")
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the published views see files that have arrived since."""
+    for name in view_builders():
+        spark.catalog.refreshTable(name)
+
+
 def drop_views(spark: SparkSession, names: Iterable[str] | None = None) -> list[str]:
     """Drop the named views (all published ones by default); returns those that existed."""
     names = list(view_builders()) if names is None else list(names)

@@ -76,3 +76,19 @@ def test_repeated_rows_counted_within_repeated_ids(spark):
     assert got == len(rows) - len(set(rows)) == 4
     unique = spark.createDataFrame([(1, "a"), (2, "a")], "id long, v string")
     assert spark.range(1).select(_repeated_rows(unique).alias("r")).first().r == 0
+
+
+def test_views_see_new_files_after_a_refresh(spark, sf0001, tmp_path):
+    from stakeflow.plans.views import publish_views, refresh_views
+    from stakeflow.sources.schemas import SCHEMAS
+
+    for name in SCHEMAS:
+        if name != "block":
+            (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    blocks, stored = spark.read.parquet(f"{sf0001}/block.parquet"), str(tmp_path / "block.parquet")
+    blocks.where("id % 2 = 0").write.parquet(stored)
+    publish_views(spark, read_ledger(spark, str(tmp_path)))
+    before = spark.table("block_producers").count()
+    blocks.where("id % 2 = 1").write.mode("append").parquet(stored)
+    refresh_views(spark)
+    assert before < spark.table("block_producers").count() == read_ledger(spark, sf0001).block.count()

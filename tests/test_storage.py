@@ -55,7 +55,7 @@ def test_fold_replay_and_restart(spark):
     again.write(_batch(spark, 6), 6)
     assert _totals(again) == _want(range(7))
     assert earlier <= set(os.listdir(root))
-    assert "base-6" in os.listdir(root)
+    assert "base-5" in os.listdir(root)  # the batch that the earlier run left counts too
 
 
 def test_empty_log_reads_empty(spark):

@@ -6,8 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stakeflow import jobs
+from stakeflow.operators.storage import FoldedBatches
 from stakeflow.plans import chain, feeds
 from stakeflow.sources.ledger import read_ledger
+from stakeflow.sources.schemas import SCHEMAS
 from stakeflow.streaming import jobs as sj
 from stakeflow.streaming.sources import run_to_end, table_stream
 from tests.oracle import normalized
@@ -108,3 +111,25 @@ def test_hot_addresses(spark, sf001, work):
             .where("outputs > 2"))
     assert got.count() > 0
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, work):
+    for name in ("block", "tx", "tx_out", "tx_in", "tx_metadata"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    for name in set(SCHEMAS) - {"block", "tx", "tx_out", "tx_in", "tx_metadata"}:
+        os.symlink(f"{sf0001}/{name}.parquet", f"{work}/{name}.parquet")
+    for job in (jobs.stream_epoch_stats, jobs.stream_utxo_state, jobs.stream_latest_prices, jobs.stream_hot_address_alert):
+        rows = normalized(job(spark, work).collect())
+        assert rows and rows == normalized(job(spark, sf0001).collect())
+
+
+def test_short_runs_come_to_fold(spark, work):
+    for n in range(6):  # every run starts anew and writes one batch
+        log = FoldedBatches(spark, work, "n long", lambda df: df, fold_every=2)
+        log.write(spark.range(n, n + 1).toDF("n"), n)
+    assert any(name.startswith("base-") for name in os.listdir(work))
+    assert sorted(r.n for r in log.read().collect()) == list(range(6))
+
+
+def test_no_prices_before_the_first_batch(spark, work):
+    assert sj.latest_prices(spark, work).count() == 0
