@@ -41,25 +41,28 @@ def pool_rate_history(ledger: Ledger) -> DataFrame:
 
 
 def pool_reward_forecast(ledger: Ledger, holdout: float = 0.2) -> DataFrame:
-    """Predict each pool's next-epoch member reward rate from its recent history.
-
-    Features: the pool's mean rate so far and its mean over the last five
-    epochs (stake, delegators and margin added no accuracy on held-out
-    epochs). The model is a linear regression trained on the earliest epochs; the last ``holdout`` share of epochs is held out and
-    marked ``split = 'test'``. Returns every pool-epoch that has a next epoch,
-    with the prediction and the actual next rate.
+    """Predict each pool's member reward rate in the epoch after its last paid one.
+
+    Rewards are paid some epochs after their snapshot, so epochs later than the
+    last rewarded one tell nothing yet and are left out. From a pool's mean
+    rate so far and over its last five epochs, a linear regression predicts the
+    next rate. It is trained on the earliest epochs; the last ``holdout`` share
+    of the known ones is marked ``test``, and rows marked ``forecast`` predict
+    the first unpaid epoch, whose ``actual_next_rate`` is still NULL.
     """
     w = Window.partitionBy("pool_id").orderBy("epoch_no")
-    hist = pool_rate_history(ledger)
+    last_paid = ledger.reward.where(F.col("type") == "member").agg(F.max("earned_epoch")).scalar()
+    hist = pool_rate_history(ledger).where(F.col("epoch_no") <= last_paid)
     feats = hist.select(
         "pool_id", "epoch_no", "rate",
         F.avg("rate").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("pool_mean"),
         F.avg("rate").over(w.rowsBetween(-4, Window.currentRow)).alias("recent"),
         F.lead("rate", 1).over(w).alias("next_rate"), F.lead("epoch_no", 1).over(w).alias("next_epoch"))
-    feats = feats.where(F.col("next_epoch") == F.col("epoch_no") + 1)
-    cut = feats.agg(F.percentile_approx("epoch_no", 1.0 - holdout)).scalar()
-    labelled = feats.withColumn("split", F.when(F.col("epoch_no") < cut, "train").otherwise("test"))
-    data = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(labelled)
+    known = F.col("next_epoch") == F.col("epoch_no") + 1
+    cut = feats.where(known).agg(F.percentile_approx("epoch_no", 1.0 - holdout)).scalar()
+    rows = feats.where(known | (F.col("epoch_no") == last_paid)).withColumn(
+        "split", F.when(F.col("epoch_no") == last_paid, "forecast").when(F.col("epoch_no") < cut, "train").otherwise("test"))
+    data = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(rows)
     model = LinearRegression(featuresCol="features", labelCol="next_rate",
                              predictionCol="predicted_next_rate").fit(data.where(F.col("split") == "train"))
     return (model.transform(data)

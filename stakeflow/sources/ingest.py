@@ -71,8 +71,8 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 def ingest_ledger(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Read, check, quarantine and store the twelve tables; return the report.
 
-    Stored tables land in ``{output}/tables/{name}`` and quarantined rows in
-    ``{output}/quarantine/{name}``.
+    ``read_ledger`` reads the stored tables from ``{output}/tables``;
+    quarantined rows land in ``{output}/quarantine/{name}``.
     """
     tables = {name: read_table(spark, location, name, check=True) for name in LEDGER_TABLES}
     for name, df in tables.items():
@@ -81,7 +81,7 @@ def ingest_ledger(spark: SparkSession, location: str, output: str) -> DataFrame:
         kept = df.where(F.col(first).isNotNull()).write.mode("overwrite")
         if name in EPOCH_PARTITION:
             kept = kept.partitionBy(EPOCH_PARTITION[name])
-        kept.parquet(f"{output}/tables/{name}")
+        kept.parquet(f"{output}/tables/{name}.parquet")
     return quality_report(tables)
 
 

@@ -4,16 +4,27 @@ from pyspark.sql import functions as F
 
 from stakeflow.plans import learned
 from stakeflow.sources.ledger import read_ledger
+from tests.worked import Builder, ada
 
 
-def test_forecast_beats_mean_on_held_out_epochs(spark, sf001):
-    out = learned.pool_reward_forecast(read_ledger(spark, sf001))
-    train_mean = out.where("split = 'train'").agg(F.avg("actual_next_rate")).first()[0]
-    test = out.where("split = 'test'")
-    err = test.agg(F.avg((F.col("predicted_next_rate") - F.col("actual_next_rate")) ** 2)).first()[0]
-    base = test.agg(F.avg((F.lit(train_mean) - F.col("actual_next_rate")) ** 2)).first()[0]
-    assert test.count() > 0
-    assert err <= base
+def test_forecast_learns_each_pools_rate(spark):
+    # A made-up ledger in which every pool keeps its own rate; the last two epochs aren't paid yet.
+    rng, build = random.Random(3), Builder(spark)
+    rates = {pool: 0.0005 * pool for pool in range(1, 7)}
+    for pool, rate in rates.items():
+        for epoch in range(20):
+            build.rows["epoch_stake"].append({"id": 100 * pool + epoch, "addr_id": pool, "pool_id": pool, "amount": ada(1000), "epoch_no": epoch})
+            if epoch < 18:
+                build.rows["reward"].append({"id": 100 * pool + epoch, "addr_id": pool, "type": "member", "pool_id": pool, "earned_epoch": epoch,
+                                             "amount": ada(round(1000 * rate * rng.uniform(0.9, 1.1), 6)), "spendable_epoch": epoch + 2})
+    rows = learned.pool_reward_forecast(build.ledger()).collect()
+    ahead = [r for r in rows if r.split == "forecast"]
+    assert sorted((r.pool_id, r.epoch_no, r.actual_next_rate) for r in ahead) == [(pool, 17, None) for pool in rates]
+    assert all(abs(r.predicted_next_rate - rates[r.pool_id]) < 0.1 * rates[r.pool_id] + 0.0001 for r in ahead)
+    mean = sum(rates.values()) / len(rates)
+    held = [r for r in rows if r.split == "test"]
+    error, plain = (sum((guess(r) - r.actual_next_rate) ** 2 for r in held) for guess in (lambda r: r.predicted_next_rate, lambda r: mean))
+    assert held and error < 0.1 * plain
 
 
 def test_fee_anomalies_are_found(spark, sf0001):

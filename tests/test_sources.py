@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeflow.plans import views
+from stakeflow.plans.rewards import pool_epoch_rewards
 from stakeflow.sources.ingest import LEDGER_INGEST_SQL, ingest_ledger
 from stakeflow.sources.ledger import SchemaMismatch, jdbc_split_options, read_ledger, read_table
 from stakeflow.sources.schemas import LEDGER_TABLES
-from tests.oracle import assert_same
+from tests.oracle import assert_same, normalized
 
 
 def test_ingest_report_and_quarantine(spark, odd_dir):
@@ -20,10 +21,17 @@ def test_ingest_report_and_quarantine(spark, odd_dir):
         source = read_table(spark, odd_dir, name)
         first = source.columns[0]
         quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
-        stored = spark.read.parquet(f"{out}/tables/{name}")
+        stored = spark.read.parquet(f"{out}/tables/{name}.parquet")
         assert quarantined.count() == source.where(F.col(first).isNull()).count()
         assert stored.count() == source.where(F.col(first).isNotNull()).count()
-    assert "epoch_no" in spark.read.parquet(f"{out}/tables/block").columns
+    assert os.path.isdir(f"{out}/tables/epoch_stake.parquet/epoch_no=300")
+
+
+def test_stored_tables_serve_the_queries(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    ingest_ledger(spark, sf0001, out)
+    stored, source = (pool_epoch_rewards(read_ledger(spark, path)).collect() for path in (f"{out}/tables", sf0001))
+    assert stored and normalized(stored) == normalized(source)
 
 
 def test_type_mismatch_fails(spark, sf0001):
