@@ -130,12 +130,11 @@ def with_token_counts(docs: DataFrame, vocabulary: Sequence[tuple[str, float]],
             nonlocal numbers, counts
             if len(numbers) > REMEMBERED_WORDS:
                 numbers, counts = PieceNumbers(), np.zeros(0, dtype=np.int64)
-            found = []
-            for text in map(bytes.decode, texts):
-                words = text.replace(WORD_START, " ").split(" ")
-                # The first word gets a mark of its own unless the text begins with one.
-                found.append(numbers.of(words[1:] if len(words) > 1 and not words[0] else words if text else []))
+            # The first word gets a mark of its own unless the text begins with one.
+            plain = [t[1:] if t[:1] == b" " else t for t in (t.replace(WORD_START.encode(), b" ") for t in texts)]
+            words, sizes = numbers.of_split(pa.array(plain, pa.binary()).cast(pa.string()))
             counts = np.r_[counts, matcher.counts([WORD_START + w for w in numbers.take_new()])]
-            return [pa.array([int(counts[f].sum()) for f in found], pa.int64())]
+            totals = np.r_[0, np.cumsum(counts[words])][np.r_[0, np.cumsum(sizes)]]
+            return [pa.array(np.where([bool(t) for t in texts], np.diff(totals), 0).astype(np.int64))]
         return count
     return with_text_columns(docs, text, "token_count bigint", start, keep_text)

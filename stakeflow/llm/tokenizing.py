@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stakeflow.llm.columns import kept_between_tasks
@@ -29,6 +31,15 @@ class PieceNumbers(dict):
     def of(self, pieces: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, pieces), np.int32, len(pieces))
 
+    def of_split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces between blanks of all texts in a row, and how many each text has.
+
+        Arrow splits the texts and finds the distinct pieces, so only those are looked up here.
+        """
+        parts = pc.split_pattern(texts, " ")
+        coded = parts.flatten().dictionary_encode()
+        return self.of(coded.dictionary.to_pylist())[coded.indices.to_numpy()], np.diff(parts.offsets.to_numpy())
+
     def take_new(self) -> list[str]:
         """Pieces first seen since the last call."""
         new, self.new = self.new, []
@@ -82,32 +93,32 @@ class PieceEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
+        if not texts:
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
         if len(self.numbers) > REMEMBERED_PIECES:
             self._forget()
-        numbers, unsafe = [], []
-        for i, text in enumerate(map(bytes.decode, texts)):
-            pieces = text.replace("\n", " \n").replace(",", " ,").replace(".", " .").split(" ")
-            pieces[0] = "\0" + pieces[0]
-            numbers.append(self.numbers.of(pieces))
-            if "\0" in text:
-                unsafe.append(i)
-        self._learn()
-        for i, own in enumerate(numbers):
-            before, after = own[:-1], own[1:]
-            if (self.loose[before] | self.open[before] & self.mark[after]).any():
-                unsafe.append(i)
-        for i in unsafe:
-            numbers[i] = self.numbers.of(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
+        # The NUL marks the first piece of each text, which no blank precedes.
+        marked = pc.binary_join_element_wise(pa.scalar("\0"), pa.array(texts, pa.binary()).cast(pa.string()), pa.scalar(""))
+        for separator in "\n,.":
+            marked = pc.replace_substring(marked, separator, " " + separator)
+        pieces, counts = self.numbers.of_split(marked)
         self._learn()
-        pieces = np.concatenate(numbers) if numbers else np.zeros(0, dtype=np.int32)
+        ends = np.cumsum(counts)
+        bad = self.loose[pieces[:-1]] | self.open[pieces[:-1]] & self.mark[pieces[1:]]
+        bad[ends[:-1] - 1] = False  # where one text ends and the next begins
+        unsafe = {*np.searchsorted(ends, np.flatnonzero(bad), side="right").tolist(), *(i for i, t in enumerate(texts) if b"\0" in t)}
+        if unsafe:
+            parts = np.split(pieces, ends[:-1])
+            for i in unsafe:
+                parts[i] = self.numbers.of(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
+            self._learn()
+            pieces, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
         self.uses += np.bincount(pieces, minlength=len(self.uses))
         sizes = self.sizes[pieces]
-        ends = np.cumsum(sizes, dtype=np.int64)
-        at = np.repeat(self.starts[pieces] - (ends - sizes), sizes)
+        token_ends = np.cumsum(sizes, dtype=np.int64)
+        at = np.repeat(self.starts[pieces] - (token_ends - sizes), sizes)
         at += np.arange(len(at))
-        of_text = np.cumsum([len(n) for n in numbers], dtype=np.int64)
-        totals = np.r_[0, ends][of_text]
-        return self.ids[at], np.diff(totals, prepend=0)
+        return self.ids[at], np.diff(np.r_[0, token_ends][ends], prepend=0)
 
 
 def encoder(path: str) -> PieceEncoder:
