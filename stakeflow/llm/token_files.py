@@ -15,7 +15,7 @@ from stakeflow.llm.tokenizing import encoder, with_end
 from stakeflow.operators.context import broadcast_within
 from stakeflow.session import new_table_path
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK = "part int, first bigint, counts array<int>, bits binary, checkpoints array<bigint>"
 
 
