@@ -13,6 +13,7 @@ from stakeflow.llm.columns import kept_between_tasks
 
 REMEMBERED_PIECES = 1_000_000
 FREQUENT_PIECES = 250_000
+GATHERED_PIECES = 1 << 16
 # White space as the tokenizers see it: without the four ASCII separators that Python adds.
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
@@ -76,6 +77,8 @@ class PieceEncoder:
 
     def _learn(self) -> None:
         new = self.numbers.take_new()
+        if not new:
+            return
         ids, sizes = [self.ids], [self.sizes]
         for i in range(0, len(new), 1000):
             # A piece marked with a NUL stands as it is, and so does one that begins with its own separator.
@@ -102,6 +105,7 @@ class PieceEncoder:
         for separator in "\n,.":
             marked = pc.replace_substring(marked, separator, " " + separator)
         pieces, counts = self.numbers.of_split(marked)
+        del marked
         self._learn()
         ends = np.cumsum(counts)
         bad = self.loose[pieces[:-1]] | self.open[pieces[:-1]] & self.mark[pieces[1:]]
@@ -116,9 +120,15 @@ class PieceEncoder:
         self.uses += np.bincount(pieces, minlength=len(self.uses))
         sizes = self.sizes[pieces]
         token_ends = np.cumsum(sizes, dtype=np.int64)
-        at = np.repeat(self.starts[pieces] - (token_ends - sizes), sizes)
-        at += np.arange(len(at))
-        return self.ids[at], np.diff(np.r_[0, token_ends][ends], prepend=0)
+        starts = token_ends - sizes
+        ids = np.empty(int(token_ends[-1]), dtype=np.int32)
+        for part in range(0, len(pieces), GATHERED_PIECES):  # in parts that fit the processor's cache
+            own = slice(part, part + GATHERED_PIECES)
+            first, last = int(starts[part]), int(token_ends[own][-1])
+            at = np.repeat(self.starts[pieces[own]] - starts[own], sizes[own])
+            at += np.arange(first, last)
+            ids[first:last] = self.ids[at]
+        return ids, np.diff(np.r_[0, token_ends][ends], prepend=0)
 
 
 def encoder(path: str) -> PieceEncoder:
