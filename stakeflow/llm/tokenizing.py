@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from stakeflow.llm.columns import kept_between_tasks
 
-REMEMBERED_PIECES = 1_000_000
-FREQUENT_PIECES = 250_000
+REMEMBERED_PIECES = 500_000
+FREQUENT_PIECES = 150_000
 GATHERED_PIECES = 1 << 16
 # White space as the tokenizers see it: without the four ASCII separators that Python adds.
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
