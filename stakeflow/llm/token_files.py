@@ -13,47 +13,35 @@ from stakeflow.llm.columns import column, slices, with_text_columns
 from stakeflow.llm.huffman import HuffmanCode, code_lengths
 from stakeflow.llm.tokenizing import encoder, with_end
 from stakeflow.operators.context import broadcast_within
+from stakeflow.operators.storage import materialize
 from stakeflow.session import new_table_path
 
 BLOCK_BYTES = 1 << 20
 BLOCK = "part int, first bigint, counts array<int>, bits binary, checkpoints array<bigint>"
 
 
-def _ordered_ids(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id: int, vocabulary: int) -> DataFrame:
-    """``part``, ``first`` (ids of earlier documents in the part), ``doc_id`` and ``ids``, in document order."""
-    kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
-
+def _encoded(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id: int, vocabulary: int, kind: np.dtype) -> DataFrame:
+    """``doc_id`` and ``ids`` of every text; in some rows also how often each id occurs in a run of texts, each run once."""
     def start():
-        encode, total = encoder(tokenizer).encode, 0
+        encode = encoder(tokenizer).encode
 
         def ids_of(texts: list[bytes]) -> list[pa.Array]:
-            nonlocal total
             ids, bounds = with_end(*encode(texts), end_id)
-            data, first = ids.astype(kind), total + bounds[:-1]
-            total += int(bounds[-1])
-            return [pa.array(first), pa.array([data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())]
+            counts, data, others = np.bincount(ids, minlength=vocabulary), ids.astype(kind), [None] * (len(texts) - 1)
+            used = np.flatnonzero(counts)
+            return [pa.array([data[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+                    pa.array([used, *others], pa.list_(pa.int64())), pa.array([counts[used], *others], pa.list_(pa.int64()))]
         return ids_of
 
-    # Equal ids are dealt out by their texts, so that no repeated id fills one part.
-    order = ["doc_id", F.xxhash64("text")]
-    parts = (docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
-             .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
-    return with_text_columns(parts, "text", "first bigint, ids binary", start, keep_text=False, keep=tokenizer)
-
+    rows = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
+    return with_text_columns(rows, "text", "ids binary, used array<bigint>, uses array<bigint>", start, keep_text=False, keep=tokenizer)
 
-def _id_counts(ids: DataFrame, kind: np.dtype, vocabulary: int) -> np.ndarray:
-    """How often each id occurs in the whole corpus: one row per id and task, added up by Spark."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary, dtype=np.int64)
-        for batch in batches:
-            sizes = pa.compute.binary_length(batch.column(0)).to_numpy(zero_copy_only=False)
-            for rows in slices(batch, sizes):
-                counts += np.bincount(np.frombuffer(b"".join(rows.column(0).to_pylist()), kind), minlength=vocabulary)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
+def _id_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id occurs in the whole corpus."""
     counts = np.zeros(vocabulary, dtype=np.int64)
-    for row in ids.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    runs = encoded.select(F.explode(F.arrays_zip("used", "uses")).alias("run"))
+    for row in runs.groupBy(F.col("run.used").alias("id")).agg(F.sum("run.uses").alias("n")).collect():
         counts[row.id] = row.n
     return counts
 
@@ -73,34 +61,33 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     spark = docs.sparkSession
     vocabulary = max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
     kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-    ids = _ordered_ids(docs, doc_id, text, tokenizer, end_id, vocabulary)
-    # Written once in a dense codec: the counts of all ids must be known before the first is coded.
-    ids.write.option("compression", "zstd").parquet(stored := new_table_path(spark, "token-ids"))
-    ids = spark.read.parquet(stored).select("part", "first", "doc_id", "ids")
-    lengths = code_lengths(_id_counts(ids, kind, vocabulary), max(12, vocabulary.bit_length() + 2))
+    # Written once: the counts of all ids must be known before the first is coded. The number tells repeated ids apart,
+    # so that they too can be dealt to several parts.
+    encoded = _encoded(docs, doc_id, text, tokenizer, end_id, vocabulary, kind).withColumn("number", F.monotonically_increasing_id())
+    encoded = materialize(encoded, new_table_path(spark, "token-ids"))
+    lengths = code_lengths(_id_counts(encoded, vocabulary), max(12, vocabulary.bit_length() + 2))
     shared = spark.sparkContext.broadcast(lengths)
+    order = ["doc_id", "number"]
+    ids = (encoded.select(*order, "ids").repartitionByRange(*order).sortWithinPartitions(*order)
+           .select(F.spark_partition_id().alias("part"), "doc_id", "ids"))
     id_type = ids.schema["doc_id"].dataType.simpleString()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = HuffmanCode(shared.value)
-        for batch in batches:
-            sizes = pa.compute.binary_length(batch.column(3)).to_numpy(zero_copy_only=False)
-            # A block is a run of rows of one part.
-            part = batch.column(0).to_numpy()
-            breaks = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
-            for start, end in zip(breaks, [*breaks[1:], len(part)]):
-                for rows in slices(batch.slice(start, end - start), sizes[start:end], BLOCK_BYTES):
-                    data = np.frombuffer(b"".join(rows.column(3).to_pylist()), kind)
-                    bits, checkpoints = coder.encode(data)
-                    counts = pa.compute.binary_length(rows.column(3)).to_numpy(zero_copy_only=False) // kind.itemsize
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([rows.column(0)[0].as_py()], pa.int32()), pa.array([rows.column(1)[0].as_py()], pa.int64()),
-                         pa.array([counts], pa.list_(pa.int32())), pa.array([bits], pa.binary()),
-                         pa.array([checkpoints], pa.list_(pa.int64())), pa.array([rows.column(2).to_pylist()], pa.list_(batch.column(2).type))],
-                        ["part", "first", "counts", "bits", "checkpoints", "doc_ids"])
-
-    blocks = ids.mapInArrow(code, f"{BLOCK}, doc_ids array<{id_type}>")
-    blocks.sortWithinPartitions("part", "first").write.option("compression", "none").parquet(f"{path}/blocks")
+        coder, first = HuffmanCode(shared.value), 0
+        for batch in batches:  # all of one part
+            sizes = pa.compute.binary_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            for rows in slices(batch, sizes, BLOCK_BYTES):
+                part, doc_ids, texts = rows.columns
+                data = np.frombuffer(b"".join(texts.to_pylist()), kind)
+                bits, checkpoints = coder.encode(data)
+                counts = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False) // kind.itemsize
+                yield pa.RecordBatch.from_arrays(
+                    [part[:1], pa.array([first], pa.int64()), pa.array([counts], pa.list_(pa.int32())), pa.array([bits], pa.binary()),
+                     pa.array([checkpoints], pa.list_(pa.int64())), pa.array([doc_ids.to_pylist()], pa.list_(doc_ids.type))],
+                    ["part", "first", "counts", "bits", "checkpoints", "doc_ids"])
+                first += len(data)
+
+    ids.mapInArrow(code, f"{BLOCK}, doc_ids array<{id_type}>").write.option("compression", "none").parquet(f"{path}/blocks")
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id int, length int").write.parquet(f"{path}/code")
     return lengths
