@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -398,9 +399,9 @@ def stream_latest_prices(spark: SparkSession, location: str, out: str | None = N
     from stakeflow.streaming import jobs as sj
     from stakeflow.streaming.sources import ledger_stream, run_to_end
     out = out or new_table_path(spark, "stream_latest_prices")
-    ledger = _ledger(spark, location)
-    run_to_end(sj.latest_prices_stream(ledger_stream(spark, location, "tx_metadata"), ledger.tx, ledger.block, out))
-    return sj.latest_prices(spark, out)
+    read = partial(_ledger, spark, location)
+    run_to_end(sj.latest_prices_stream(ledger_stream(spark, location, "tx_metadata"), read, out))
+    return sj.latest_prices(spark, read, out)
 
 
 def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int = 2,
@@ -409,9 +410,9 @@ def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int
     from stakeflow.streaming import jobs as sj
     from stakeflow.streaming.sources import ledger_stream, run_to_end
     out = out or new_table_path(spark, "stream_hot_address_alert")
-    ledger = _ledger(spark, location)
-    run_to_end(sj.hot_address_stream(ledger_stream(spark, location, "tx_out"), ledger.tx, ledger.block, out))
-    return sj.hot_addresses(spark, out, threshold)
+    read = partial(_ledger, spark, location)
+    run_to_end(sj.hot_address_stream(ledger_stream(spark, location, "tx_out"), read, out))
+    return sj.hot_addresses(spark, read, out, threshold)
 
 
 # --- learned models --------------------------------------------------------------------------

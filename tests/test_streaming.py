@@ -83,8 +83,8 @@ def test_latest_prices(spark, sf001, work):
     _feed(spark, meta, f"{work}/in/meta", 3)
     out = f"{work}/prices"
     run_to_end(sj.latest_prices_stream(table_stream(spark, "tx_metadata", f"{work}/in/meta", max_files_per_trigger=1),
-                                       ledger.tx, ledger.block, out))
-    got = spark.read.parquet(f"{out}/latest")
+                                       lambda: ledger, out, fold_every=2))
+    got = sj.latest_prices(spark, lambda: ledger, out)
     q = (feeds.feed_quotes_long(ledger).join(ledger.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id")
          .join(ledger.block.select(F.col("id").alias("block_id"), "time"), "block_id"))
     rows = {}
@@ -102,8 +102,8 @@ def test_hot_addresses(spark, sf001, work):
     _feed(spark, outs, f"{work}/in/out", 3)
     out = f"{work}/hot"
     run_to_end(sj.hot_address_stream(table_stream(spark, "tx_out", f"{work}/in/out", max_files_per_trigger=1),
-                                     ledger.tx, ledger.block, out, fold_every=2))
-    got = sj.hot_addresses(spark, out, 2)
+                                     lambda: ledger, out, fold_every=2))
+    got = sj.hot_addresses(spark, lambda: ledger, out, 2)
     dated = (ledger.tx_out.join(ledger.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id")
              .join(ledger.block.select(F.col("id").alias("block_id"), "time"), "block_id"))
     want = (dated.groupBy(F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour_start"), "address")
@@ -131,5 +131,24 @@ def test_short_runs_come_to_fold(spark, work):
     assert sorted(r.n for r in log.read().collect()) == list(range(6))
 
 
-def test_no_prices_before_the_first_batch(spark, work):
-    assert sj.latest_prices(spark, work).count() == 0
+def test_no_prices_before_the_first_batch(spark, sf0001, work):
+    assert sj.latest_prices(spark, lambda: read_ledger(spark, sf0001), work).count() == 0
+
+
+@pytest.mark.parametrize("fold_every", [1, 16])
+def test_rows_wait_for_their_transaction_and_block(spark, sf0001, work, fold_every):
+    full = read_ledger(spark, sf0001)
+    early = full.replace(tx=full.tx.where("id % 2 = 0"), block=full.block.where("id % 3 > 0"))
+    known = [early]
+    streams = {"tx_out": (sj.hot_address_stream, lambda out: sj.hot_addresses(spark, lambda: known[-1], out, 0)),
+               "tx_metadata": (sj.latest_prices_stream, lambda out: sj.latest_prices(spark, lambda: known[-1], out))}
+    for table, (start, read) in streams.items():
+        known.append(early)
+        os.makedirs(f"{work}/{table}")
+        os.symlink(f"{sf0001}/{table}.parquet", f"{work}/{table}/a.parquet")
+        run_to_end(start(table_stream(spark, table, f"{work}/{table}"), lambda: known[-1], f"{work}/late-{table}", fold_every=fold_every))
+        some = normalized(read(f"{work}/late-{table}").collect())
+        known.append(full)
+        run_to_end(start(table_stream(spark, table, f"{work}/{table}"), lambda: known[-1], f"{work}/whole-{table}"))
+        whole = normalized(read(f"{work}/whole-{table}").collect())
+        assert some != whole and normalized(read(f"{work}/late-{table}").collect()) == whole
