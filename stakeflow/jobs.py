@@ -44,6 +44,16 @@ def _ledger(spark: SparkSession, location: str) -> Ledger:
     return read_ledger(spark, location)
 
 
+def _store(spark: SparkSession, kind: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written once under the checkpoint folder and read back."""
+    return materialize(rows, new_table_path(spark, kind))
+
+
+def _dated_ledger(spark: SparkSession, location: str) -> Ledger:
+    """The ledger with its pool certificates and notices dated once, so that ``tx`` and ``block`` aren't read for each use."""
+    return pools.with_dated_events(_ledger(spark, location), partial(_store, spark, "dated-pool-events"))
+
+
 # --- chain -----------------------------------------------------------------------------------
 
 def block_producers(spark, location):
@@ -105,7 +115,7 @@ def pool_first_epoch(spark, location):
 
 
 def pool_params_by_epoch(spark, location):
-    return pools.pool_params_by_epoch(_ledger(spark, location))
+    return pools.pool_params_by_epoch(_dated_ledger(spark, location))
 
 
 def pool_notices_so_far(spark, location):
@@ -113,11 +123,11 @@ def pool_notices_so_far(spark, location):
 
 
 def pool_history(spark, location):
-    return pools.pool_history(_ledger(spark, location))
+    return pools.pool_history(_dated_ledger(spark, location))
 
 
 def pool_owners(spark, location):
-    return pools.pool_owners(_ledger(spark, location))
+    return pools.pool_owners(_dated_ledger(spark, location))
 
 
 def pool_owner_changes(spark, location):
@@ -125,11 +135,11 @@ def pool_owner_changes(spark, location):
 
 
 def current_pool_params(spark, location):
-    return pools.current_pool_params(_ledger(spark, location))
+    return pools.current_pool_params(_dated_ledger(spark, location))
 
 
 def retired_pool_stake(spark, location):
-    return pools.retired_pool_stake(_ledger(spark, location))
+    return pools.retired_pool_stake(_dated_ledger(spark, location))
 
 
 # --- rewards ---------------------------------------------------------------------------------
@@ -140,16 +150,16 @@ def stored_pool_history(spark: SparkSession, ledger: Ledger) -> DataFrame:
     The reward queries use it twice (roles and owners); storing it computes it
     once, cuts its lineage, and lets the small table be counted and broadcast.
     """
-    return materialize(pools.pool_history(ledger), new_table_path(spark, "pool_history"))
+    return _store(spark, "pool_history", pools.pool_history(ledger))
 
 
 def reward_details(spark, location):
-    ledger = _ledger(spark, location)
+    ledger = _dated_ledger(spark, location)
     return rewards.reward_details(ledger, stored_pool_history(spark, ledger))
 
 
 def reward_summary(spark, location):
-    ledger = _ledger(spark, location)
+    ledger = _dated_ledger(spark, location)
     return rewards.reward_summary(ledger, stored_pool_history(spark, ledger))
 
 
@@ -158,11 +168,11 @@ def annualized_account_returns(spark, location):
 
 
 def account_roles(spark, location):
-    return rewards.account_roles(_ledger(spark, location))
+    return rewards.account_roles(_dated_ledger(spark, location))
 
 
 def pool_reward_split(spark, location):
-    return rewards.pool_reward_split(_ledger(spark, location))
+    return rewards.pool_reward_split(_dated_ledger(spark, location))
 
 
 def pool_stake_share(spark, location):
@@ -205,7 +215,7 @@ def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | N
     """Merge per-pool epoch rewards of new and changed epochs into a stored table (see
     :func:`upsert_pool_epoch_rewards`) and return the stored table."""
     table = table or new_table_path(spark, "pool_epoch_rewards_upsert")
-    upsert_pool_epoch_rewards(_ledger(spark, location), table)
+    upsert_pool_epoch_rewards(_dated_ledger(spark, location), table)
     return read_back(spark, table, ["epoch_no", "pool_id", "pool", "delegators", "stake", "rewards",
                                     "overall_roa", "pledged_ada"])
 
@@ -259,7 +269,7 @@ def pool_saturation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pool_live_epochs(spark, location):
-    return pools.pool_live_epochs(_ledger(spark, location))
+    return pools.pool_live_epochs(_dated_ledger(spark, location))
 
 
 # --- assets ----------------------------------------------------------------------------------
@@ -317,11 +327,13 @@ def nft_metadata_names(spark, location):
 # --- feeds and metadata ----------------------------------------------------------------------
 
 def publisher_spends(spark, location, registry: DataFrame | None = None):
-    return feeds.publisher_spends(_ledger(spark, location), registry or feeds.mainnet_registry(spark))
+    return feeds.publisher_spends(_ledger(spark, location), registry or feeds.mainnet_registry(spark),
+                                  partial(_store, spark, "publisher-spends"))
 
 
 def price_feed_history(spark, location, registry: DataFrame | None = None):
-    return feeds.price_feed_history(_ledger(spark, location), registry or feeds.mainnet_registry(spark))
+    return feeds.price_feed_history(_ledger(spark, location), registry or feeds.mainnet_registry(spark),
+                                    partial(_store, spark, "publisher-spends"))
 
 
 def feed_quotes_long(spark, location):

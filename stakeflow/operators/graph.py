@@ -72,7 +72,7 @@ def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping:
              .join(tsize, "group"))
     # Out-weight of a source: all target weight of its groups except what goes to itself.
     out_w = src_x.groupBy("node").agg(
-        F.sum(F.col("w_all") - F.coalesce("w_self", F.lit(0.0))).alias("out_w"),
+        F.sum(F.col("w_all") - F.coalesce("w_self", F.lit(0.0))).alias("out_w"), F.sum("w_self").alias("self_w"),
         F.max(F.col("n_tgt") - F.when(F.col("w_self").isNotNull(), 1).otherwise(0)).alias("reach"))
     tgt_x = (tgt.join(src.select("group", "node", F.lit(True).alias("is_src")), ["group", "node"], "left")
              .join(gsize, "group"))
@@ -80,32 +80,30 @@ def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping:
                 .select("node").distinct())
     out_nodes = out_w.where(F.col("reach") >= 1).select("node")
     nodes = (in_nodes.union(out_nodes).distinct()
-             .join(out_w.where(F.col("reach") >= 1).select("node", "out_w"), "node", "left")
-             .select("node", F.coalesce("out_w", F.lit(0.0)).alias("out_w")))
+             .join(out_w.where(F.col("reach") >= 1).select("node", "out_w", "self_w"), "node", "left")
+             .select("node", F.coalesce("out_w", F.lit(0.0)).alias("out_w"), F.coalesce("self_w", F.lit(0.0)).alias("self_w")))
     nodes = rounds.cut(nodes, pinned=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     src_live = rounds.cut(src.join(nodes.where(F.col("out_w") > 0).select("node"), "node"), pinned=True)
-    tgt_live = rounds.cut(tgt_x.select("group", "node", "w", F.col("is_src").isNotNull().alias("is_src"))
-                          .join(nodes.select("node"), "node"), pinned=True)
-    ranks = rounds.cut(nodes.select("node", "out_w", F.lit(1.0 / n).alias("rank")))
+    tgt_live = rounds.cut(tgt_x.select("group", "node", "w").join(nodes.select("node"), "node"), pinned=True)
+    ranks = rounds.cut(nodes.select("*", F.lit(1.0 / n).alias("rank")))
     for _ in range(max_rounds):
         share = ranks.select("node", F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w"))
                              .otherwise(F.lit(0.0)).alias("share"))
         group_share = src_live.join(share, "node").groupBy("group").agg(F.sum("share").alias("gs"))
-        contrib = (tgt_live.join(group_share, "group").join(share, "node")
-                   .select("node", (F.col("w") * (F.col("gs") - F.when(F.col("is_src"), F.col("share"))
-                                                  .otherwise(F.lit(0.0)))).alias("c"))
-                   .groupBy("node").agg(F.sum("c").alias("c")))
+        # Summed up before it meets the node's own row, so a node in very many groups stays spread over tasks.
+        contrib = tgt_live.join(group_share, "group").groupBy("node").agg(F.sum(F.col("w") * F.col("gs")).alias("c"))
+        to_itself = F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w") * F.col("self_w")).otherwise(F.lit(0.0))
         dangling = ranks.agg(F.sum(F.when(F.col("out_w") <= 0, F.col("rank")).otherwise(0.0))).scalar()
         new = (ranks.join(contrib, "node", "left")
-               .select("node", "out_w", F.col("rank").alias("old"),
+               .select("node", "out_w", "self_w", F.col("rank").alias("old"),
                        (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank")))
+                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) - to_itself + dangling / F.lit(n))).alias("rank")))
         new = rounds.cut(new)
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.select("node", "out_w", "rank")
+        ranks = new.select("node", "out_w", "self_w", "rank")
         if change < tolerance:
             rounds.close()
             break

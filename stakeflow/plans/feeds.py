@@ -7,11 +7,13 @@ publisher's addresses. The registry of publishers is a small DataFrame of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.functions.json import QUOTE_COLUMNS, as_list, first_quote, json_type, parse, text_at
-from stakeflow.operators.context import broadcast_within, date_by_block, fits_broadcast, tx_block
+from stakeflow.operators.context import broadcast_within, date_by_block, fits_broadcast
 from stakeflow.operators.ranking import row_number_over
 from stakeflow.sources.ledger import Ledger
 
@@ -47,45 +49,52 @@ def _registry(registry: DataFrame) -> tuple[DataFrame, list[str] | None]:
     return F.broadcast(reg), pushed
 
 
-def _spends_with_block(ledger: Ledger, registry: DataFrame) -> tuple[DataFrame, bool]:
+def _spends_with_block(ledger: Ledger, registry: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
     """Spends of publisher outputs, dated, and whether they are few enough to broadcast.
 
     Publisher outputs are matched to the spends with a row-checked
     broadcast, so ``tx_in`` is scanned without a shuffle; the spends are
     counted (a map-only pass) and, within the bound, broadcast into the joins
-    with ``tx``, ``block`` and the metadata.
+    with ``tx``, ``block`` and the metadata. When ``store`` writes the matched
+    outputs and spends, ``tx_out`` and ``tx_in`` are read once, not once more
+    for each count.
     """
     reg, addresses = _registry(registry)
     outs = ledger.tx_out
     if addresses is not None:
         outs = outs.where(F.col("address").isin(addresses))
-    outs = (outs.select(F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"), "address")
-            .join(reg, "address"))
-    spends = (ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
-              .join(broadcast_within(outs), ["tx_out_id", "tx_out_index"]))
+    outs = store(outs.select(F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"), "address")
+                 .join(reg, "address"))
+    spends = store(ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
+                   .join(broadcast_within(outs), ["tx_out_id", "tx_out_index"]))
     small = fits_broadcast(spends)
     dated = date_by_block(spends, "tx_id", ledger, ("epoch_no", "block_no", "time"), small)
     return dated.select("ticker", "tx_id", "epoch_no", "time", "tx_out_id", "tx_out_index", "block_no"), small
 
 
-def publisher_spends(ledger: Ledger, registry: DataFrame) -> DataFrame:
+def _unstored(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def publisher_spends(ledger: Ledger, registry: DataFrame, store: Callable[[DataFrame], DataFrame] = _unstored) -> DataFrame:
     """Resolved inputs that spend an output at a registered publisher address.
 
     The registry join runs first, on the outputs, so only publisher outputs
-    reach the join with the spends.
+    reach the join with the spends. ``store`` may write them and read them back.
     """
-    return _spends_with_block(ledger, registry)[0].drop("block_no")
+    return _spends_with_block(ledger, registry, store)[0].drop("block_no")
 
 
-def price_feed_history(ledger: Ledger, registry: DataFrame) -> DataFrame:
+def price_feed_history(ledger: Ledger, registry: DataFrame, store: Callable[[DataFrame], DataFrame] = _unstored) -> DataFrame:
     """One row per publisher spend and metadata row of the spending transaction,
     with 18 quoted prices, the beacon round and each row's position in its epoch.
 
     The JSON is parsed once per row into a VARIANT and every field is read from
     it. Positions count by time within ticker and epoch, ties broken by
     spending transaction, metadata key, producing transaction and index.
+    ``store`` may write the publishers' spends and read them back.
     """
-    spends, small = _spends_with_block(ledger, registry)
+    spends, small = _spends_with_block(ledger, registry, store)
     meta = ledger.tx_metadata.select("tx_id", F.col("key").alias("m_key"), "json")
     rows = (F.broadcast(spends) if small else spends).join(meta, "tx_id").withColumn("doc", parse("json"))
     order = ["time", "tx_id", "m_key", "tx_out_id", "tx_out_index"]
@@ -130,10 +139,12 @@ def quotes_of(metadata: DataFrame) -> DataFrame:
 
 def drand_beacons(ledger: Ledger) -> DataFrame:
     """Metadata rows carrying a DRAND object: round, randomness and block time."""
-    times = tx_block(ledger, block_cols=("time",)).select("tx_id", "time")
     docs = (ledger.tx_metadata.select(F.col("id").alias("metadata_id"), "tx_id", parse("json").alias("doc"))
             .where(json_type(F.try_variant_get("doc", "$.DRAND", "variant")) == "OBJECT"))
-    return docs.join(times, "tx_id", "left").select(
+    keys = docs.select("tx_id").distinct()
+    small = fits_broadcast(keys)
+    times = date_by_block(keys, "tx_id", ledger, ("time",), small)
+    return docs.join(F.broadcast(times) if small else times, "tx_id", "left").select(
         "metadata_id", "tx_id", "time", text_at(F.col("doc"), "$.DRAND.round").alias("round"),
         text_at(F.col("doc"), "$.DRAND.randomness").alias("randomness"))
 

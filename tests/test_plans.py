@@ -11,6 +11,7 @@ import tempfile
 
 import pytest
 
+from stakeflow import jobs
 from stakeflow.operators.storage import materialize
 from stakeflow.plans import assets, chain, feeds, pools, rewards
 from stakeflow.sources.ledger import read_ledger
@@ -67,6 +68,15 @@ def test_stake_rows_meet_roles_and_owners_by_broadcast(ledger):
     assert "[pool_id]" not in shuffle_joins
 
 
+def test_jobs_read_stored_events_instead_of_the_chain_tables(spark, sf0001):
+    registry = spark.createDataFrame(REGISTRY, "ticker string, address string")
+    for df, tables in ((jobs.pool_history(spark, sf0001), ("tx", "pool_update", "stake_address")),
+                       (jobs.pool_reward_split(spark, sf0001), ("tx",)),
+                       (jobs.price_feed_history(spark, sf0001, registry), ("tx_out", "tx_in"))):
+        read = {path.rsplit("/", 1)[1] for path in df.inputFiles()}
+        assert read and not read & {f"{name}.parquet" for name in tables}
+
+
 PLANS = {
     "block_producers": chain.block_producers, "tx_outputs": chain.tx_outputs, "tx_inputs": chain.tx_inputs,
     "spend_links": chain.spend_links, "epoch_chain_stats": chain.epoch_chain_stats,
