@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeflow.llm import (decontamination, inner_products, near_duplicates, packing, quality, repeated_passages, secrets,
-                           token_counts, token_files, url_filters)
+from stakeflow.llm import (collocations, decontamination, inner_products, near_duplicates, packing, prefix_trie, quality,
+                           repeated_passages, repeated_strings, secrets, token_counts, token_files, url_filters)
 from stakeflow.session import new_table_path
 
 
@@ -93,3 +93,24 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     model = quality.fit_quality(docs, labels.where(~held_out))
     scored = quality.with_quality(docs.select("doc_id", "text"), model, keep_text=False)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The trie of beginnings that conversations share, each node with a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(conversations)
+    ends = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    return (trie.nodes.join(prefix_trie.digests_of_ends(trie.ends), ["conv_id", "depth"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends))
+
+
+def phrases_that_keep_together(spark: SparkSession, location: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(_table(spark, location, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of each document once every string of 100 bytes that stands earlier is cut out."""
+    cut = repeated_strings.without_repeats(_table(spark, location, "documents").select("doc_id", "text"), keep_text=False)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
