@@ -15,7 +15,7 @@ from stakeflow.llm.block_suffixes import PERIOD, first_equal
 from stakeflow.llm.columns import column, other_columns, slices
 from stakeflow.llm.frequent_keys import FrequentKeys, bucket_bits, bucket_of, frequent_keys, runs
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32
 CROWD = 100_000
 SEEN_PIECES = 1_000_000
 CHUNK = 1 << 18
@@ -25,17 +25,20 @@ PIECE = np.dtype([("key", "<u8"), ("id", "<i8"), ("mark", "<i8"), ("start", "<i4
 
 
 def _hashes(data: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
-    """A well mixed number for the 16 bytes at each position."""
+    """A well mixed number for the 32 bytes at each position."""
     words = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
-    later = words[8:][at]
-    mixed = words[:len(words) - 8][at] * U64(0x9E3779B97F4A7C15) ^ later * U64(0xC2B2AE3D27D4EB4F) ^ later >> U64(29)
-    return (mixed ^ mixed >> U64(32)) * U64(0xD6E8FEB86659FD93)
+    mixed = words[:len(words) - 24][at] * U64(0x9E3779B97F4A7C15)
+    for offset, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9), (24, 0xD6E8FEB86659FD93)):
+        mixed ^= mixed >> U64(32)
+        mixed += words[offset:len(words) - 24 + offset][at]
+        mixed *= U64(factor)
+    return mixed ^ mixed >> U64(31)
 
 
 def anchored_pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings of ``length`` bytes in runs that share an anchor: key, first start and number of starts of each run.
 
-    A string's anchor is the 16 bytes in it with the smallest hash, the
+    A string's anchor is the 32 bytes in it with the smallest hash, the
     leftmost of them on a tie. Equal strings have the same anchor at the same
     distance, so only runs with the same key can hold equal strings, and one
     run never holds two. No string crosses the end of a text.
@@ -62,7 +65,8 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np
     valid = np.cumsum(inside[:-1], dtype=np.int8) > 0
     first = np.flatnonzero(valid & np.r_[True, (anchors[1:] != anchors[:-1]) | ~valid[:-1]][:len(valid)])
     last = np.flatnonzero(valid & np.r_[(anchors[1:] != anchors[:-1]) | ~valid[1:], True][-len(valid):]) if len(valid) else first
-    return _hashes(data, anchors[first]), first, last + 1 - first
+    keys = _hashes(data, anchors[first])  # small numbers, being the smallest of many, so they are mixed once more
+    return (keys ^ keys >> U64(29)) * U64(0x94D049BB133111EB), first, last + 1 - first
 
 
 def _texts(batch: pa.RecordBatch, at: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -70,7 +74,7 @@ def _texts(batch: pa.RecordBatch, at: int) -> Iterator[tuple[pa.RecordBatch, np.
     sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
     for rows in slices(batch, sizes, 4 << 20):
         texts = [t or b"" for t in rows.column(at).cast(pa.binary()).to_pylist()]
-        yield rows, np.frombuffer(b"".join([*texts, bytes(24)]), np.uint8), np.cumsum([len(t) for t in texts], dtype=np.int64)
+        yield rows, np.frombuffer(b"".join([*texts, bytes(40)]), np.uint8), np.cumsum([len(t) for t in texts], dtype=np.int64)
 
 
 def _anchor_keys(length: int):
