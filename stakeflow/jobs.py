@@ -351,7 +351,7 @@ def metadata_key_stats(spark, location):
 # --- catalog and ingest ----------------------------------------------------------------------
 
 def ledger_views(spark, location, registry: DataFrame | None = None):
-    return views.publish_views(spark, _ledger(spark, location), registry)
+    return views.publish_views(spark, location, registry)
 
 
 def ledger_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -2,58 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeflow.plans import assets, chain, feeds, pools, rewards
-from stakeflow.sources.ledger import Ledger
+from stakeflow.plans import feeds
+from stakeflow.plans.view_texts import PUBLISHERS_VIEW, VIEW_TEXTS
+from stakeflow.sources.ledger import table_path
+from stakeflow.sources.schemas import SCHEMAS
 
 
-def view_builders(registry: DataFrame | None = None) -> dict[str, Callable[[Ledger], DataFrame]]:
-    """Name to plan of each published relation."""
-    def price_feeds(ledger: Ledger) -> DataFrame:
-        reg = registry if registry is not None else feeds.mainnet_registry(ledger.block.sparkSession)
-        return feeds.price_feed_history(ledger, reg)
+def view_text(name: str, location: str) -> str:
+    """The statement behind a published relation, over the tables stored at ``location``."""
+    tables = {table: "parquet.`" + table_path(location, table).replace("`", "``") + "`" for table in SCHEMAS}
+    return VIEW_TEXTS[name].format(**tables, block_columns=", ".join(SCHEMAS["block"].names))
 
-    return {
-        "block_producers": chain.block_producers,
-        "pool_updates": pools.pool_updates,
-        "pool_retirements": pools.pool_retirements,
-        "pool_history": pools.pool_history,
-        "pool_owners": pools.pool_owners,
-        "reward_details": rewards.reward_details,
-        "reward_summary": rewards.reward_summary,
-        "tx_inputs": chain.tx_inputs,
-        "tx_outputs": chain.tx_outputs,
-        "asset_mints": assets.asset_mints,
-        "price_feeds": price_feeds,
-    }
 
-
-def publish_views(spark: SparkSession, ledger: Ledger, registry: DataFrame | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, location: str, registry: DataFrame | None = None) -> DataFrame:
     """Register every relation as a temporary view, replacing any of the same name.
 
-    Views hold plans, not data: each read evaluates over the files that were
-    there when the views were published or last refreshed, so call
-    :func:`refresh_views` after new files have arrived. Returns
-    ``(view_name, column_count)``.
+    A view holds its statement as text, so each read evaluates it over the files
+    that are stored at ``location`` by then, new ones included. The price
+    publishers (``registry``, the mainnet ones by default) become a view of
+    their own, which ``price_feeds`` reads. Returns ``(view_name, column_count)``.
     """
+    publishers = feeds.mainnet_registry(spark) if registry is None else registry
+    publishers.select("ticker", "address").createOrReplaceTempView(PUBLISHERS_VIEW)
     published = []
-    for name, build in view_builders(registry).items():
-        df = build(ledger)
-        df.createOrReplaceTempView(name)
-        published.append((name, len(df.columns)))
+    for name in VIEW_TEXTS:
+        spark.sql(f"create or replace temporary view {name} as {view_text(name, location)}")
+        published.append((name, len(spark.table(name).columns)))
     return spark.createDataFrame(published, "view_name string, column_count int")
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """Let the published views see files that have arrived since."""
-    for name in view_builders():
-        spark.catalog.refreshTable(name)
-
-
 def drop_views(spark: SparkSession, names: Iterable[str] | None = None) -> list[str]:
     """Drop the named views (all published ones by default); returns those that existed."""
-    names = list(view_builders()) if names is None else list(names)
-    return [n for n in names if spark.catalog.dropTempView(n)]
+    if names is None:
+        spark.catalog.dropTempView(PUBLISHERS_VIEW)
+    return [n for n in (VIEW_TEXTS if names is None else names) if spark.catalog.dropTempView(n)]

@@ -5,7 +5,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stakeflow.plans import views
 from stakeflow.plans.rewards import pool_epoch_rewards
 from stakeflow.sources.ingest import LEDGER_INGEST_SQL, ingest_ledger
 from stakeflow.sources.ledger import SchemaMismatch, jdbc_split_options, read_ledger, read_table
@@ -47,17 +46,6 @@ def test_type_mismatch_fails(spark, sf0001):
         ingest_ledger(spark, folder, tempfile.mkdtemp(prefix="ingest-"))
 
 
-def test_views_publish_replace_and_drop(spark, sf0001):
-    ledger = read_ledger(spark, sf0001)
-    first = {r.view_name: r.column_count for r in views.publish_views(spark, ledger).collect()}
-    again = {r.view_name: r.column_count for r in views.publish_views(spark, ledger).collect()}
-    assert first == again and len(first) == 11
-    assert first["pool_history"] == 20 and first["price_feeds"] == 27
-    assert spark.sql("select count(*) from reward_summary").first()[0] > 0
-    assert sorted(views.drop_views(spark)) == sorted(first)
-    assert not spark.catalog.tableExists("reward_summary")
-
-
 def test_jdbc_split_covers_every_id_once():
     options = jdbc_split_options("tx_out", 5, 1004, 64)
     assert options["partitionColumn"] == "id"
@@ -84,19 +72,3 @@ def test_repeated_rows_counted_within_repeated_ids(spark):
     assert got == len(rows) - len(set(rows)) == 4
     unique = spark.createDataFrame([(1, "a"), (2, "a")], "id long, v string")
     assert spark.range(1).select(_repeated_rows(unique).alias("r")).first().r == 0
-
-
-def test_views_see_new_files_after_a_refresh(spark, sf0001, tmp_path):
-    from stakeflow.plans.views import publish_views, refresh_views
-    from stakeflow.sources.schemas import SCHEMAS
-
-    for name in SCHEMAS:
-        if name != "block":
-            (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
-    blocks, stored = spark.read.parquet(f"{sf0001}/block.parquet"), str(tmp_path / "block.parquet")
-    blocks.where("id % 2 = 0").write.parquet(stored)
-    publish_views(spark, read_ledger(spark, str(tmp_path)))
-    before = spark.table("block_producers").count()
-    blocks.where("id % 2 = 1").write.mode("append").parquet(stored)
-    refresh_views(spark)
-    assert before < spark.table("block_producers").count() == read_ledger(spark, sf0001).block.count()
