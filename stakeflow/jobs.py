@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stakeflow.functions.columns import hex_lower
 from stakeflow.operators.storage import ProgressLog, materialize, read_back, replace_partitions
-from stakeflow.plans import assets, chain, feeds, pools, rewards, views
+from stakeflow.plans import accounts, assets, chain, feeds, pools, rewards, views
 from stakeflow.session import new_table_path
 from stakeflow.sources.ingest import ingest_ledger
 from stakeflow.sources.ledger import Ledger, read_ledger
@@ -324,6 +324,29 @@ def nft_metadata_names(spark, location):
     return assets.nft_metadata_names(_ledger(spark, location))
 
 
+# --- accounts --------------------------------------------------------------------------------
+
+def account_statement(spark, location):
+    return accounts.account_statement(_ledger(spark, location))
+
+
+def activity_sessions(spark, location, gap: dt.timedelta = dt.timedelta(days=1)):
+    return accounts.activity_sessions(account_statement(spark, location), gap)
+
+
+def token_holding_periods(spark, location, policy: str | None = None):
+    return accounts.token_holding_periods(_ledger(spark, location), policy)
+
+
+def supply_age(spark, location):
+    return accounts.supply_age(_ledger(spark, location))
+
+
+def reward_income(spark, location, registry: DataFrame | None = None):
+    instant = spark.read.parquet(f"{location}/instant_reward.parquet")
+    return accounts.reward_income(_ledger(spark, location), instant, registry or feeds.mainnet_registry(spark))
+
+
 # --- feeds and metadata ----------------------------------------------------------------------
 
 def publisher_spends(spark, location, registry: DataFrame | None = None):
