@@ -393,6 +393,19 @@ def address_flow_rank(spark, location):
     return flows.address_flow_rank(_ledger(spark, location))
 
 
+def spend_trace(spark: SparkSession, location: str, tx_id: int | None = None) -> DataFrame:
+    """Where the money of a transaction went; by default of the first one that anything was spent from."""
+    from stakeflow.plans import flows
+    ledger = _ledger(spark, location)
+    start = flows.first_spent_transaction(ledger) if tx_id is None else tx_id
+    return flows.spend_trace(ledger, -1 if start is None else start)
+
+
+def peel_chains(spark, location):
+    from stakeflow.plans import flows
+    return flows.peel_chains(_ledger(spark, location))
+
+
 def approx_distinct_addresses(spark, location):
     from stakeflow.plans import approx
     return approx.approx_distinct_addresses(_ledger(spark, location))
