@@ -23,6 +23,7 @@ from stakeflow.plans import accounts, assets, chain, feeds, pools, rewards, view
 from stakeflow.session import new_table_path
 from stakeflow.sources.ingest import ingest_ledger
 from stakeflow.sources.ledger import Ledger, read_ledger
+from stakeflow.sources.rollback import LedgerVersions, roll_back
 
 
 def chain_tip(ledger: Ledger) -> dt.datetime:
@@ -381,6 +382,11 @@ def ledger_ingest(spark: SparkSession, location: str, output: str | None = None)
     return ingest_ledger(spark, location, output or new_table_path(spark, "ledger_ingest"))
 
 
+def ledger_rollback(spark: SparkSession, location: str, keep_until: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Store the ledger without the blocks after ``keep_until`` as the version in force under ``root``."""
+    return roll_back(spark, location, LedgerVersions(spark, root or new_table_path(spark, "ledger_rollback")), keep_until)
+
+
 # --- flows and approximate statistics --------------------------------------------------------
 
 def address_clusters(spark, location):
@@ -463,6 +469,15 @@ def stream_hot_address_alert(spark: SparkSession, location: str, threshold: int
     return sj.hot_addresses(spark, read, out, threshold)
 
 
+def stream_delegator_alerts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Stream certificates and retirement notices of ``location`` and return whom they concern."""
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import ledger_stream, run_to_end
+    out = out or new_table_path(spark, "stream_delegator_alerts")
+    run_to_end(sj.delegator_alert_stream(ledger_stream(spark, location, "pool_update"), ledger_stream(spark, location, "pool_retire"), out))
+    return sj.delegator_alerts(spark, _ledger(spark, location), out)
+
+
 # --- learned models --------------------------------------------------------------------------
 
 def pool_reward_forecast(spark, location):

@@ -13,7 +13,7 @@ from stakeflow.sources.schemas import LEDGER_TABLES
 
 def duck_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in (*LEDGER_TABLES, "instant_reward"):
+    for name in (*LEDGER_TABLES, "instant_reward", "epoch_param"):
         con.execute(f"create view {name} as select * from read_parquet('{location}/{name}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()

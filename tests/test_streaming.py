@@ -152,3 +152,26 @@ def test_rows_wait_for_their_transaction_and_block(spark, sf0001, work, fold_eve
         run_to_end(start(table_stream(spark, table, f"{work}/{table}"), lambda: known[-1], f"{work}/whole-{table}"))
         whole = normalized(read(f"{work}/whole-{table}").collect())
         assert some != whole and normalized(read(f"{work}/late-{table}").collect()) == whole
+
+
+def test_delegator_alerts_are_the_same_for_any_order_of_arrival(spark, sf0001, tmp_path):
+    from stakeflow import jobs
+    from stakeflow.sources.ledger import read_ledger
+    from stakeflow.streaming import jobs as sj
+    from stakeflow.streaming.sources import run_to_end, table_stream
+    from tests.oracle import assert_same, normalized
+
+    whole = jobs.stream_delegator_alerts(spark, sf0001)
+    assert_same(whole, sf0001, sj.STREAM_DELEGATOR_ALERTS_SQL)
+    expected, ledger, out = normalized(whole.collect()), read_ledger(spark, sf0001), str(tmp_path / "out")
+    counts = []
+    for batch in (2, 0, 1):  # every third certificate of a pool at a time, with a restart in between and some rows twice
+        for name in ("pool_update", "pool_retire"):
+            rows = sorted(getattr(ledger, name).collect(), key=lambda r: (r.hash_id, r.id))
+            part = spark.createDataFrame(rows[batch::3] + rows[:2], getattr(ledger, name).schema)
+            part.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        streams = [table_stream(spark, name, str(tmp_path / name), max_files_per_trigger=1) for name in ("pool_update", "pool_retire")]
+        run_to_end(sj.delegator_alert_stream(*streams, out, fold_every=2))
+        counts.append(sj.delegator_alerts(spark, ledger, out).select("kind", "certificate_id", "before").distinct().collect())
+    assert normalized(sj.delegator_alerts(spark, ledger, out).collect()) == expected
+    assert set(counts[0]) - set(counts[2])  # some alerts were taken back or corrected
