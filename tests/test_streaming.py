@@ -164,7 +164,6 @@ def test_delegator_alerts_are_the_same_for_any_order_of_arrival(spark, sf0001, t
     whole = jobs.stream_delegator_alerts(spark, sf0001)
     assert_same(whole, sf0001, sj.STREAM_DELEGATOR_ALERTS_SQL)
     expected, ledger, out = normalized(whole.collect()), read_ledger(spark, sf0001), str(tmp_path / "out")
-    counts = []
     for batch in (2, 0, 1):  # every third certificate of a pool at a time, with a restart in between and some rows twice
         for name in ("pool_update", "pool_retire"):
             rows = sorted(getattr(ledger, name).collect(), key=lambda r: (r.hash_id, r.id))
@@ -172,6 +171,23 @@ def test_delegator_alerts_are_the_same_for_any_order_of_arrival(spark, sf0001, t
             part.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
         streams = [table_stream(spark, name, str(tmp_path / name), max_files_per_trigger=1) for name in ("pool_update", "pool_retire")]
         run_to_end(sj.delegator_alert_stream(*streams, out, fold_every=2))
-        counts.append(sj.delegator_alerts(spark, ledger, out).select("kind", "certificate_id", "before").distinct().collect())
     assert normalized(sj.delegator_alerts(spark, ledger, out).collect()) == expected
-    assert set(counts[0]) - set(counts[2])  # some alerts were taken back or corrected
+
+
+def test_a_late_certificate_takes_an_alert_back(spark, sf0001, tmp_path):
+    from stakeflow.sources.ledger import read_ledger
+    from stakeflow.streaming import jobs as sj
+
+    ledger, log = read_ledger(spark, sf0001), sj.pool_event_log(spark, str(tmp_path))
+    stake = ledger.epoch_stake.orderBy("id").first()
+    blocks = ledger.block.where(f"epoch_no = {stake.epoch_no}").selectExpr("id as block_id", "time")
+    txs = [r.id for r in ledger.tx.join(blocks, "block_id").orderBy("time", "id").limit(3).collect()]
+
+    def arrives(number, margin):  # certificate 1, 2 or 3 of a pool
+        event = (False, number, stake.pool_id, txs[number - 1], 0, 999, margin, 5.0)
+        log.write(spark.createDataFrame([event], sj.POOL_EVENT), number)
+        return {(r.kind, r.certificate_id, r.before, r.after) for r in sj.delegator_alerts(spark, ledger, str(tmp_path)).collect()}
+
+    assert arrives(1, 0.1) == set()
+    assert arrives(3, 0.3) == {("margin", 3, 0.1, 0.3)}
+    assert arrives(2, 0.3) == {("margin", 2, 0.1, 0.3)}
