@@ -8,7 +8,7 @@ round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeflow.operators.storage import RoundTables
@@ -48,65 +48,65 @@ def membership_components(members: DataFrame, node: str, group: str) -> DataFram
             return labels.select(F.col("n").alias(node), F.col("label"))
 
 
-def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping: float = 0.85,
-                               tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def weighted_pagerank_by_group(sources: DataFrame, targets: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank over edges implied by groups: every source of a group points at
     every target of the same group, weighted by the target's value.
 
-    ``sources`` holds (group, node) and ``targets`` (group, node, weight). The
-    edge u -> v carries the sum over groups of v's weight in groups where u is
-    a source; self-edges are dropped. The edges are never materialised: a
-    group passes on the sum of rank/out-weight of its sources, and each target
-    takes its weight times that sum, minus its own share when it is also a
-    source. Teleport is uniform over all nodes and the mass of nodes without
-    out-weight is spread uniformly. Iterates until the L1 change of the rank
-    vector is below ``tolerance``.
+    ``sources`` holds (group, node) and ``targets`` (group, node, weight), with
+    whole or decimal weights. The edge u -> v carries the sum over groups of
+    v's weight in groups where u is a source; self-edges are dropped. The edges
+    are never materialised: a group passes on the sum of rank/out-weight of its
+    sources, and each target takes its weight times that sum. A target that is
+    also a source of the group takes the sum of the other sources, added up
+    without its own share: subtracting a share far larger than the others
+    would leave only rounding errors. Teleport is uniform over all nodes and the
+    mass of nodes without out-weight is spread uniformly. Iterates until the L1
+    change of the rank vector is below ``tolerance``; each round shrinks it by
+    ``damping`` at least.
     """
     spark = sources.sparkSession
     rounds = RoundTables(spark, new_table_path(spark, "pagerank"))
     src = sources.select("group", "node").distinct()
-    tgt = targets.groupBy("group", "node").agg(F.sum("weight").cast("double").alias("w"))
+    tgt = targets.groupBy("group", "node").agg(F.sum("weight").cast("decimal(38,0)").alias("w"))
     gsize = src.groupBy("group").agg(F.count(F.lit(1)).alias("n_src"))
     tsize = tgt.groupBy("group").agg(F.count(F.lit(1)).alias("n_tgt"), F.sum("w").alias("w_all"))
-    src_x = (src.join(tgt.select("group", "node", F.col("w").alias("w_self")), ["group", "node"], "left")
-             .join(tsize, "group"))
-    # Out-weight of a source: all target weight of its groups except what goes to itself.
-    out_w = src_x.groupBy("node").agg(
-        F.sum(F.col("w_all") - F.coalesce("w_self", F.lit(0.0))).alias("out_w"), F.sum("w_self").alias("self_w"),
-        F.max(F.col("n_tgt") - F.when(F.col("w_self").isNotNull(), 1).otherwise(0)).alias("reach"))
-    tgt_x = (tgt.join(src.select("group", "node", F.lit(True).alias("is_src")), ["group", "node"], "left")
-             .join(gsize, "group"))
-    in_nodes = (tgt_x.where(F.col("n_src") - F.when(F.col("is_src").isNotNull(), 1).otherwise(0) >= 1)
-                .select("node").distinct())
-    out_nodes = out_w.where(F.col("reach") >= 1).select("node")
-    nodes = (in_nodes.union(out_nodes).distinct()
-             .join(out_w.where(F.col("reach") >= 1).select("node", "out_w", "self_w"), "node", "left")
-             .select("node", F.coalesce("out_w", F.lit(0.0)).alias("out_w"), F.coalesce("self_w", F.lit(0.0)).alias("self_w")))
-    nodes = rounds.cut(nodes, pinned=True)
+    # Out-weight of a source: all target weight of its groups except what goes to itself, exact in decimals.
+    to_itself = F.coalesce("w_self", F.lit(0).cast("decimal(38,0)"))
+    out_w = (src.join(tgt.select("group", "node", F.col("w").alias("w_self")), ["group", "node"], "left").join(tsize, "group").groupBy("node")
+             .agg(F.sum(F.col("w_all") - to_itself).cast("double").alias("out_w"),
+                  F.max(F.col("n_tgt") - F.when(F.col("w_self").isNotNull(), 1).otherwise(0)).alias("reach"))
+             .where("reach >= 1").select("node", "out_w"))
+    # Where a target is the only source of its group, nothing reaches it.
+    reached = (tgt.join(src.select("group", "node", F.lit(True).alias("is_src")), ["group", "node"], "left").join(gsize, "group")
+               .where("is_src is null or n_src > 1").select("group", "node", F.col("w").cast("double").alias("w"), "is_src"))
+    reached = rounds.cut(reached, pinned=True)
+    nodes = reached.select("node").union(out_w.select("node")).distinct().join(out_w, "node", "left")
+    nodes = rounds.cut(nodes.select("node", F.coalesce("out_w", F.lit(0.0)).alias("out_w")), pinned=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    src_live = rounds.cut(src.join(nodes.where(F.col("out_w") > 0).select("node"), "node"), pinned=True)
-    tgt_live = rounds.cut(tgt_x.select("group", "node", "w").join(nodes.select("node"), "node"), pinned=True)
+    src_live = rounds.cut(src.join(nodes.where("out_w > 0").select("node"), "node"), pinned=True)
     ranks = rounds.cut(nodes.select("*", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
-        share = ranks.select("node", F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w"))
-                             .otherwise(F.lit(0.0)).alias("share"))
-        group_share = src_live.join(share, "node").groupBy("group").agg(F.sum("share").alias("gs"))
+    in_group = Window.partitionBy("group").orderBy("node")
+    before = F.sum("share").over(in_group.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.sum("share").over(in_group.rowsBetween(1, Window.unboundedFollowing))
+    change = tolerance
+    while change >= tolerance:
+        share = ranks.where("out_w > 0").select("node", (F.col("rank") / F.col("out_w")).alias("share"))
+        shares = src_live.join(share, "node")
+        whole = shares.groupBy("group").agg(F.sum("share").alias("s"))
+        others = shares.select("group", "node", (F.coalesce(before, F.lit(0.0)) + F.coalesce(after, F.lit(0.0))).alias("s"))
+        # A source without out-weight has no share itself, so the whole sum is that of the others.
+        received = (reached.where("is_src is null").join(whole, "group").select("node", "w", "s")
+                    .union(reached.where("is_src").join(others, ["group", "node"], "left").join(whole.withColumnRenamed("s", "all"), "group")
+                           .select("node", "w", F.coalesce("s", "all"))))
         # Summed up before it meets the node's own row, so a node in very many groups stays spread over tasks.
-        contrib = tgt_live.join(group_share, "group").groupBy("node").agg(F.sum(F.col("w") * F.col("gs")).alias("c"))
-        to_itself = F.when(F.col("out_w") > 0, F.col("rank") / F.col("out_w") * F.col("self_w")).otherwise(F.lit(0.0))
+        contrib = received.groupBy("node").agg(F.sum(F.col("w") * F.col("s")).alias("c"))
         dangling = ranks.agg(F.sum(F.when(F.col("out_w") <= 0, F.col("rank")).otherwise(0.0))).scalar()
-        new = (ranks.join(contrib, "node", "left")
-               .select("node", "out_w", "self_w", F.col("rank").alias("old"),
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) - to_itself + dangling / F.lit(n))).alias("rank")))
-        new = rounds.cut(new)
+        new = rounds.cut(ranks.join(contrib, "node", "left").select(
+            "node", "out_w", F.col("rank").alias("old"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank")))
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.select("node", "out_w", "self_w", "rank")
-        if change < tolerance:
-            rounds.close()
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        ranks = new.select("node", "out_w", "rank")
+    rounds.close()
     return ranks.select("node", "rank")

@@ -40,6 +40,26 @@ def test_clusters_match_union_find(spark, sf001):
     assert got == want
 
 
+def test_rank_settles_where_an_address_pays_itself_most(spark):
+    from stakeflow.operators.graph import weighted_pagerank_by_group
+
+    huge = 10 ** 15
+    sources = [(1, "a"), (1, "b"), (2, "b"), (3, "c"), (4, "a")]
+    targets = [(1, "a", huge), (1, "c", 10 ** 6), (2, "a", 5), (2, "b", huge), (3, "a", 3), (3, "b", 4), (4, "a", huge)]
+    edges = {}
+    for group, u in sources:
+        for other, v, w in targets:
+            if group == other and u != v:
+                edges[u, v] = edges.get((u, v), 0) + w
+    rank = dict.fromkeys("abc", 1 / 3)
+    for _ in range(200):
+        rank = {v: 0.05 + 0.85 * sum(rank[u] * w / sum(x for (s, _), x in edges.items() if s == u) for (u, t), w in edges.items() if t == v)
+                for v in rank}
+    got = weighted_pagerank_by_group(spark.createDataFrame(sources, "group int, node string"),
+                                     spark.createDataFrame(targets, "group int, node string, weight bigint"))
+    assert {r.node: r.rank for r in got.collect()} == pytest.approx(rank, abs=1e-9)
+
+
 def test_flow_rank_matches_power_iteration(spark, sf0001):
     ledger = read_ledger(spark, sf0001)
     pairs = _resolved(ledger)

@@ -174,11 +174,11 @@ def test_delegator_alerts_are_the_same_for_any_order_of_arrival(spark, sf0001, t
     assert normalized(sj.delegator_alerts(spark, ledger, out).collect()) == expected
 
 
-def test_a_late_certificate_takes_an_alert_back(spark, sf0001, tmp_path):
+def test_a_late_certificate_takes_an_alert_back(spark, sf001, tmp_path):
     from stakeflow.sources.ledger import read_ledger
     from stakeflow.streaming import jobs as sj
 
-    ledger, log = read_ledger(spark, sf0001), sj.pool_event_log(spark, str(tmp_path))
+    ledger, log = read_ledger(spark, sf001), sj.pool_event_log(spark, str(tmp_path))
     stake = ledger.epoch_stake.orderBy("id").first()
     blocks = ledger.block.where(f"epoch_no = {stake.epoch_no}").selectExpr("id as block_id", "time")
     txs = [r.id for r in ledger.tx.join(blocks, "block_id").orderBy("time", "id").limit(3).collect()]
