@@ -83,7 +83,7 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 def repeated_passages_of_documents(spark: SparkSession, location: str) -> DataFrame:
     """Passages of 20 words and more that repeat an earlier one."""
-    return repeated_passages.repeated_passages(_table(spark, location, "documents"))
+    return repeated_passages.repeated_passages(_table(spark, location, "documents"), min_words=20)
 
 
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +86,13 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, doc_i
     pieces = materialize(pieces, new_table_path(spark, "token-pieces"))
     groups = pieces.count() // GROUP_PIECES + 1
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), length)
-        return rows[carried].assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
+        bins, offsets = first_fit_decreasing(rows.column("length").to_numpy(), length)
+        placed = rows.select(carried).append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins))
+        return placed.append_column("offset", pa.array(offsets))
 
     carried = ["piece"] if keep_ids else [c for c in pieces.columns if c != "piece"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.select(carried).schema)
     dealt = pieces.select(*dict.fromkeys([*carried, "length"]), F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group"))
-    packed = dealt.groupBy("group").applyInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
+    packed = dealt.groupBy("group").applyInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
     return pieces.join(packed, "piece").drop("piece") if keep_ids else packed

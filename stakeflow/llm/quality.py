@@ -169,3 +169,11 @@ def with_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", keep
             return [pa.array(shared.value.scores(text_features(texts)))]
         return score
     return with_text_columns(docs, text, "score double", start, keep_text)
+
+
+def without_poor_texts(docs: DataFrame, model: AdditiveModel, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all columns as they were."""
+    columns = docs.columns
+    named = docs.select(*[column(c).alias(f"_{i}") for i, c in enumerate(columns)])
+    good = with_quality(named, model, f"_{columns.index(text)}").where(F.col("score") >= least)
+    return good.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(columns)])

@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeflow.llm.columns import column, with_text_columns
+from stakeflow.llm.columns import column, other_columns, with_text_columns
+from stakeflow.llm.decontamination import without_spans
 from stakeflow.operators.context import broadcast_within
 from stakeflow.operators.storage import materialize
 from stakeflow.session import new_table_path
@@ -32,7 +33,7 @@ def text_units(text: str) -> list[dict]:
     return units
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every passage that repeats an earlier one, as a character span of its document.
 
     Returns ``doc_id``, ``start``, ``end`` and ``words`` of each passage to
@@ -40,11 +41,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_i
     of its first unit. Texts are cut into lines and their sentences; equal
     units are found by a digest over the whole corpus, and the one in the
     smallest document id, furthest to the front, is kept. Neighbouring repeated units
-    form one passage; passages under ``min_words`` words, such as stock phrases,
-    stay. Rows with equal or NULL ids count as separate documents, NULL ids last.
+    form one passage. ``min_words`` above 1 lets shorter passages, such as stock
+    phrases, stay. Rows with equal or NULL ids count as separate documents, NULL
+    ids last. NULL texts have no passages, and other columns play no part.
     """
-    spark = docs.sparkSession
     rows = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _passages(rows, min_words).select("doc_id", "start", "end", "words", "first_doc_id")
+
+
+def _passages(rows: DataFrame, min_words: int) -> DataFrame:
+    """The repeated passages of rows with ``doc_id``, ``text`` and a number ``row``."""
+    spark = rows.sparkSession
 
     def start():
         return lambda texts: [pa.array([text_units(t.decode()) for t in texts], pa.list_(pa.struct(
@@ -62,4 +69,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, doc_id: str = "doc_i
     return (later.withColumn("run", run).groupBy("row", "run")
             .agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                  F.min_by("first.doc_id", "unit").alias("first_doc_id"))
-            .where(F.col("words") >= min_words).select("doc_id", "start", "end", "words", "first_doc_id"))
+            .where(F.col("words") >= min_words))
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the passages that repeat an earlier one, each cut leaving a line break.
+
+    Also adds ``removed``, the cuts as spans of the original text, in order. A
+    column of that name is replaced; NULL texts stay NULL.
+    """
+    spark, columns = docs.sparkSession, other_columns(docs, "removed")
+    named = docs.select(*[column(c).alias(f"_{i}") for i, c in enumerate(columns)], F.monotonically_increasing_id().alias("row"))
+    # The table gives every row a number that no recomputation can change.
+    named = materialize(named, new_table_path(spark, "numbered-texts"))
+    key, body = (F.col(f"_{columns.index(c)}") for c in (doc_id, text))
+    found = _passages(named.select(key.alias("doc_id"), body.alias("text"), "row"), min_words)
+    spans = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    none = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    cut = named.join(spans, "row", "left").withColumn("removed", F.coalesce("removed", none))
+    return cut.select(*[(without_spans(body, F.col("removed")) if c == text else F.col(f"_{i}")).alias(c) for i, c in enumerate(columns)], "removed")

@@ -10,13 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.llm.columns import column
+from stakeflow.llm.columns import column, other_columns
 from stakeflow.operators.context import broadcast_within
 from stakeflow.operators.storage import materialize
 from stakeflow.session import new_table_path
 
 CANDIDATE = r"[A-Za-z0-9+/=_\-]{16,}"
 CONTEXT = 60
+NEW_COLUMNS = ("ordinal", "candidate", "before", "after", "score", "is_secret")
 SAMPLE_ROWS = 20_000
 # Names that stand before a credential, and words before digests that are none.
 SECRET_NAMES = r"(?i)(secret|token|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)"
@@ -82,14 +83,22 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str =
     are labelled by rule. Up to half of ``sample_rows`` distinct findings of
     each label train the forest, chosen by hash. With one label only, all
     candidates get it; without any, none is a secret. NULL and empty texts have
-    no candidates. All columns of ``docs`` but the text are kept.
+    no candidates. All columns of ``docs`` but the text are
+    kept, save those with the name of a new one.
     """
-    found = materialize(candidates(docs, text), new_table_path(docs.sparkSession, "secret-candidates"))
+    kept = other_columns(docs, text, *NEW_COLUMNS)
+    named = docs.select(*[column(c).alias(f"kept{i}") for i, c in enumerate(kept)], column(text).alias("text"))
+    found = _judged(materialize(candidates(named), new_table_path(docs.sparkSession, "secret-candidates")), labelled, sample_rows)
+    return found.select(*[F.col(f"kept{i}").alias(c) for i, c in enumerate(kept)], *NEW_COLUMNS)
+
+
+def _judged(found: DataFrame, labelled: DataFrame | None, sample_rows: int) -> DataFrame:
+    """The candidates with the forest's verdicts."""
     findings = rule_labels(found) if labelled is None else labelled
     findings = findings.select("candidate", "before", "after", F.col("label").cast("double").alias("label")).dropna()
     order = F.xxhash64("candidate", "before", "after")
     samples = [findings.where(F.col("label") == label).distinct().orderBy(order).limit(sample_rows // 2) for label in (0.0, 1.0)]
-    sample = materialize(_with_features(reduce(DataFrame.union, samples)), new_table_path(docs.sparkSession, "labelled-findings"))
+    sample = materialize(_with_features(reduce(DataFrame.union, samples)), new_table_path(found.sparkSession, "labelled-findings"))
     labels = sorted(r.label for r in sample.select("label").distinct().collect())
     if len(labels) < 2:
         score = F.lit(labels[0] if labels else 0.0)

@@ -18,28 +18,32 @@ GATHERED_PIECES = 1 << 16
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
 
-class PieceNumbers(dict):
+class PieceNumbers:
     """Numbers pieces in the order they are first seen and lists the new ones."""
 
-    def __init__(self):
-        self.new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        self.new.append(piece)
-        self[piece] = number = len(self)
-        return number
-
-    def of(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, pieces), np.int32, len(pieces))
+    def __init__(self, known: pa.Array | None = None):
+        self.known = pa.array([], pa.string()) if known is None else known
+        self.new: list[str] = self.known.to_pylist()
+
+    def __len__(self) -> int:
+        return len(self.known)
+
+    def of(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece. Arrow finds the distinct ones and those known, so only new ones are handled here."""
+        coded = pieces.dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=self.known)
+        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).copy()
+        if found.null_count:
+            new = coded.dictionary.filter(found.is_null())
+            numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known = pa.concat_arrays([self.known, new])
+            self.new += new.to_pylist()
+        return numbers[coded.indices.to_numpy()]
 
     def of_split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces between blanks of all texts in a row, and how many each text has.
-
-        Arrow splits the texts and finds the distinct pieces, so only those are looked up here.
-        """
+        """The pieces between blanks of all texts in a row, and how many each text has."""
         parts = pc.split_pattern(texts, " ")
-        coded = parts.flatten().dictionary_encode()
-        return self.of(coded.dictionary.to_pylist())[coded.indices.to_numpy()], np.diff(parts.offsets.to_numpy())
+        return self.of(parts.flatten()), np.diff(parts.offsets.to_numpy())
 
     def take_new(self) -> list[str]:
         """Pieces first seen since the last call."""
@@ -65,10 +69,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         """Start anew with the pieces used most, since most others never come again."""
-        most_used = set(np.argsort(-self.uses, kind="stable")[:FREQUENT_PIECES].tolist())
-        kept = [piece for number, piece in enumerate(self.numbers) if number in most_used]
-        self.numbers = PieceNumbers()
-        self.numbers.of(kept)
+        most_used = np.sort(np.argsort(-self.uses, kind="stable")[:FREQUENT_PIECES])
+        self.numbers = PieceNumbers(self.numbers.known.take(pa.array(most_used)))
         self.uses = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
         self.sizes = self.starts = np.zeros(0, dtype=np.int32)
@@ -114,7 +116,7 @@ class PieceEncoder:
         if unsafe:
             parts = np.split(pieces, ends[:-1])
             for i in unsafe:
-                parts[i] = self.numbers.of(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"])
+                parts[i] = self.numbers.of(pa.array(["\0" + p for p in PIECE.findall(texts[i].decode())] or ["\0"]))
             self._learn()
             pieces, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
         self.uses += np.bincount(pieces, minlength=len(self.uses))

@@ -6,7 +6,7 @@ import pytest
 from stakeflow.llm import inner_products, url_filters
 from stakeflow.llm.inner_products import top_inner_products
 from stakeflow.llm.quality import AdditiveModel, fit_quality, text_features, with_quality
-from stakeflow.llm.repeated_passages import repeated_passages
+from stakeflow.llm.repeated_passages import repeated_passages, text_units, without_repeated_passages
 from stakeflow.llm.secrets import find_secrets, redact_secrets
 from stakeflow.llm.url_filters import judge_urls
 
@@ -63,6 +63,41 @@ def test_passages_repeat_once_each(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
+def test_repeated_passages_equal_a_search_by_hand(spark):
+    rnd = random.Random(14)
+    units = ["Yes.", "No way!", "A line of its own\n", "Three more words.", "  été \t là.", "Why? "]
+    texts = ["".join(rnd.choice(units) + " " for _ in range(rnd.randrange(12))) + "x" * rnd.randrange(3) for _ in range(40)]
+    texts += [None, "", "word " * 30_000, "word " * 30_000, "Two of six words, two of six.", "Two of six words, two of six."]
+    docs = spark.createDataFrame([(i, t, 0, "n") for i, t in enumerate(texts)], "doc_id int, text string, removed int, `a.b` string")
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        runs, before = [], False
+        for unit in text_units(text or ""):
+            again = unit["digest"] in seen
+            seen.add(unit["digest"])
+            if again:
+                runs = [*runs[:-1], (runs[-1][0], unit["end"])] if before else [*runs, (unit["start"], unit["end"])]
+            before = again
+        expected[i] = runs
+    cut = without_repeated_passages(docs.repartition(3))
+    assert cut.columns == ["doc_id", "text", "a.b", "removed"]
+    for row in cut.collect():
+        text, spans = texts[row.doc_id], expected[row.doc_id]
+        assert [tuple(s) for s in row.removed] == spans
+        assert row.text == (text and "\n".join(text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(text)])))
+    found = sorted((r.doc_id, r.start, r.end) for r in repeated_passages(docs).collect())
+    assert found == sorted((i, *span) for i, spans in expected.items() for span in spans)
+
+
+def test_findings_beside_clashing_and_dotted_columns(spark):
+    # A made-up credential for the test.
+    docs = spark.createDataFrame([(1, 'token = "a8Xk29dkPqL03mZz71"', "mine", 7, 8)], "doc_id int, text string, before string, score int, `a.b` int")
+    found = find_secrets(docs)
+    assert found.columns == ["doc_id", "a.b", "ordinal", "candidate", "before", "after", "score", "is_secret"]
+    assert found.first()["a.b"] == 8 and found.first().before == 'token = "'
+    assert redact_secrets(docs).first().before == "mine"
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Made-up credentials and look-alikes for the test.
     rnd = random.Random(12)
