@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 2048
 def keep_good_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labels, rates below one half."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{location}/labels.parquet"))
-    return quality.with_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    return quality.without_poor_texts(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
