@@ -20,7 +20,7 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 
 def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a written table with its columns in the given order (partition columns included)."""
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(path).select(*["`" + c.replace("`", "``") + "`" for c in columns])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
