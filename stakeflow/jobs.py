@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeflow.functions.columns import hex_lower
+from stakeflow.operators.context import broadcast_within
 from stakeflow.operators.storage import ProgressLog, materialize, read_back, replace_partitions
 from stakeflow.plans import accounts, assets, chain, feeds, pools, rewards, views
 from stakeflow.session import new_table_path
@@ -25,20 +26,21 @@ from stakeflow.sources.ingest import ingest_ledger
 from stakeflow.sources.ledger import Ledger, read_ledger
 from stakeflow.sources.rollback import LedgerVersions, roll_back
 
+# Epochs that the upsert recomputes in one pass over the snapshots.
+EPOCHS_AT_A_TIME = 16
+
 
 def chain_tip(ledger: Ledger) -> dt.datetime:
-    """Time of the latest block (one aggregate row)."""
-    return ledger.block.agg(F.max("time")).first()[0]
+    """Time of the latest block (one aggregate row); the first day of all if there is none."""
+    return ledger.block.agg(F.max("time")).first()[0] or dt.datetime.min
 
 
 def busiest_policy(ledger: Ledger) -> str:
-    """Hex id of the policy held in the most output rows, ties by smallest id."""
+    """Hex id of the policy held in the most output rows, ties by smallest id; zeros if no output holds a token."""
     row = (ledger.tx_out.select(F.explode("assets").alias("a"))
            .groupBy(hex_lower("a.policy").alias("p")).agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("p").asc()).first())
-    if row is None:
-        raise ValueError("no output holds a token")
-    return row.p
+    return row.p if row else "0" * 56
 
 
 def _ledger(spark: SparkSession, location: str) -> Ledger:
@@ -209,16 +211,22 @@ def pool_epoch_rewards(spark: SparkSession, location: str, table: str | None = N
     table = table or new_table_path(spark, "pool_epoch_rewards")
     result = rewards.pool_epoch_rewards(_ledger(spark, location))
     replace_partitions(result, table, "epoch_no")
-    return read_back(spark, table, result.columns)
+    return read_back(spark, table, result.schema)
 
 
 def pool_epoch_rewards_upsert(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
     """Merge per-pool epoch rewards of new and changed epochs into a stored table (see
     :func:`upsert_pool_epoch_rewards`) and return the stored table."""
-    table = table or new_table_path(spark, "pool_epoch_rewards_upsert")
-    upsert_pool_epoch_rewards(_dated_ledger(spark, location), table)
-    return read_back(spark, table, ["epoch_no", "pool_id", "pool", "delegators", "stake", "rewards",
-                                    "overall_roa", "pledged_ada"])
+    table, ledger = table or new_table_path(spark, "pool_epoch_rewards_upsert"), _dated_ledger(spark, location)
+    upsert_pool_epoch_rewards(ledger, table)
+    return stored_pool_epoch_rewards(ledger, table)
+
+
+def stored_pool_epoch_rewards(ledger: Ledger, table: str) -> DataFrame:
+    """The stored table with the pools' names as they are known now, which may have come after the epoch was stored."""
+    stored = read_back(ledger.block.sparkSession, table, rewards.POOL_EPOCH_REWARDS)
+    names = ledger.pool_hash.select(F.col("id").alias("pool_id"), F.col("view").alias("pool"))
+    return stored.drop("pool").join(broadcast_within(names), "pool_id", "left").select(stored.columns)
 
 
 def _epoch_marks(rows: DataFrame, epoch: str) -> dict[int, str]:
@@ -234,9 +242,10 @@ def upsert_pool_epoch_rewards(ledger: Ledger, table: str) -> list[int]:
     Rewards become spendable two epochs after their snapshot, and rows may
     arrive late, so a progress log under ``{table}_progress`` keeps a
     fingerprint of each epoch's snapshots, rewards and certificates so far.
-    Epochs whose input is new or has changed are recomputed together and
-    replace their partitions wholly; the others aren't touched. A run that
-    stops midway is made good by the next.
+    Epochs whose input is new or has changed are recomputed in ascending order,
+    a few at a time, and replace their partitions wholly; the others aren't
+    touched. Each group of epochs is recorded once it is stored, so a run that
+    stops midway loses one group at most.
     """
     log = ProgressLog(ledger.epoch_stake.sparkSession, f"{table}_progress")
     stakes, earned = _epoch_marks(ledger.epoch_stake, "epoch_no"), _epoch_marks(ledger.reward, "earned_epoch")
@@ -247,9 +256,10 @@ def upsert_pool_epoch_rewards(ledger: Ledger, table: str) -> list[int]:
         marks[epoch] = hashlib.sha256(repr((mark, earned.get(epoch), known)).encode()).hexdigest()
     done = log.done()
     changed = sorted(epoch for epoch, mark in marks.items() if done.get(epoch) != mark)
-    if changed:
-        merge_epochs(ledger, table, changed)
-        log.record({epoch: marks[epoch] for epoch in changed})
+    for first in range(0, len(changed), EPOCHS_AT_A_TIME):
+        group = changed[first:first + EPOCHS_AT_A_TIME]
+        merge_epochs(ledger, table, group)
+        log.record({epoch: marks[epoch] for epoch in group})
     return changed
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -15,12 +16,16 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return read_back(df.sparkSession, path, df.columns)
+    return read_back(df.sparkSession, path, df.schema)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table with its columns in the given order (partition columns included)."""
-    return spark.read.parquet(path).select(*["`" + c.replace("`", "``") + "`" for c in columns])
+def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a written table with the columns and types given, partition columns included, also if it has no rows yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*["`" + c.replace("`", "``") + "`" for c in schema.names])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:

@@ -40,6 +40,13 @@ def pool_rate_history(ledger: Ledger) -> DataFrame:
                        .alias("rate"), F.coalesce("margin", F.lit(0.0)).alias("margin"))
 
 
+def _fitted(regression: LinearRegression, rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` with predictions learned from ``known``, NULL ones if nothing is known yet."""
+    if known.isEmpty():
+        return rows.withColumn(regression.getPredictionCol(), F.lit(None).cast("double"))
+    return regression.fit(known).transform(rows)
+
+
 def pool_reward_forecast(ledger: Ledger, holdout: float = 0.2) -> DataFrame:
     """Predict each pool's member reward rate in the epoch after its last paid one.
 
@@ -63,9 +70,8 @@ def pool_reward_forecast(ledger: Ledger, holdout: float = 0.2) -> DataFrame:
     rows = feats.where(known | (F.col("epoch_no") == last_paid)).withColumn(
         "split", F.when(F.col("epoch_no") == last_paid, "forecast").when(F.col("epoch_no") < cut, "train").otherwise("test"))
     data = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(rows)
-    model = LinearRegression(featuresCol="features", labelCol="next_rate",
-                             predictionCol="predicted_next_rate").fit(data.where(F.col("split") == "train"))
-    return (model.transform(data)
+    regression = LinearRegression(featuresCol="features", labelCol="next_rate", predictionCol="predicted_next_rate")
+    return (_fitted(regression, data, data.where(F.col("split") == "train"))
             .select("pool_id", "epoch_no", F.col("rate").alias("member_rate"), "predicted_next_rate",
                     F.col("next_rate").alias("actual_next_rate"), "split"))
 
@@ -94,9 +100,8 @@ def fee_anomaly_model(ledger: Ledger, threshold: float = 6.0) -> DataFrame:
     """
     shape = tx_shape(ledger)
     data = VectorAssembler(inputCols=["size", "inputs", "outputs", "valid"], outputCol="features").transform(shape)
-    model = LinearRegression(featuresCol="features", labelCol="fee", loss="huber", maxIter=200,
-                             predictionCol="expected_fee").fit(data)
-    scored = model.transform(data).withColumn("residual", F.col("fee") - F.col("expected_fee"))
+    regression = LinearRegression(featuresCol="features", labelCol="fee", loss="huber", maxIter=200, predictionCol="expected_fee")
+    scored = _fitted(regression, data, data).withColumn("residual", F.col("fee") - F.col("expected_fee"))
     # Median and median absolute deviation are one-row aggregates, read as scalar subqueries.
     med = scored.agg(F.percentile_approx("residual", 0.5, 10000)).scalar()
     mad = (scored.select(F.abs(F.col("residual") - med).alias("deviation"))
