@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stakeflow.functions.columns import hex_lower
 from stakeflow.operators.context import broadcast_within
 from stakeflow.operators.storage import ProgressLog, materialize, read_back, replace_partitions
-from stakeflow.plans import accounts, assets, chain, feeds, pools, rewards, views
+from stakeflow.plans import accounts, assets, chain, concentration, feeds, gains, payouts, pools, rewards, views
 from stakeflow.session import new_table_path
 from stakeflow.sources.ingest import ingest_ledger
 from stakeflow.sources.ledger import Ledger, read_ledger
@@ -358,6 +358,26 @@ def reward_income(spark, location, registry: DataFrame | None = None):
     return accounts.reward_income(_ledger(spark, location), instant, registry or feeds.mainnet_registry(spark))
 
 
+def realized_gains(spark, location, registry: DataFrame | None = None):
+    return gains.realized_gains(_ledger(spark, location), registry)
+
+
+def reward_audit(spark, location):
+    return payouts.reward_audit(_dated_ledger(spark, location))
+
+
+def operator_concentration(spark, location):
+    return concentration.operator_concentration(_dated_ledger(spark, location))
+
+
+def holder_payouts(spark: SparkSession, location: str, amount: int = 10 ** 12, policy: str | None = None,
+                   as_of: dt.datetime | None = None, table: str | None = None) -> DataFrame:
+    """The payout list of one policy's holders, or of every policy's, written as a table and read back."""
+    ledger = _ledger(spark, location)
+    shares = payouts.holder_payouts(ledger, as_of or chain_tip(ledger), amount, policy)
+    return materialize(shares, table or new_table_path(spark, "holder-payouts"))
+
+
 # --- feeds and metadata ----------------------------------------------------------------------
 
 def publisher_spends(spark, location, registry: DataFrame | None = None):

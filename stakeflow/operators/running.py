@@ -1,4 +1,4 @@
-"""Running totals per key that no single task has to hold, however many rows a key has."""
+"""Running totals and neighbouring values per key that no single task has to hold, however many rows a key has."""
 
 from __future__ import annotations
 
@@ -40,3 +40,28 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     summed = cut.withColumn(total, F.sum(value).over(within).cast("decimal(38,0)"))
     return (summed.join(broadcast_within(carried), ["part", *keys], "left")
             .select(*[c for c in columns if c != total], (F.col(total) + F.coalesce("carried", F.lit(0))).cast("decimal(38,0)").alias(total)))
+
+
+def filled_from_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], later: bool = False,
+                           parts: int | None = None) -> DataFrame:
+    """``rows`` with every NULL in ``columns`` replaced by the nearest value before it (after it, if ``later``) among the key's rows.
+
+    ``keys`` may be empty; then all rows form one sequence. As in
+    :func:`running_total`, the rows are cut into ranges, and a range takes over
+    only the nearest value that the ranges beside it hold.
+    """
+    names = rows.columns
+    cut = range_parts(rows, [*keys, *order], parts)
+    place = F.struct(*order)
+    nearest, bounds = (F.min_by, (1, Window.unboundedFollowing)) if later else (F.max_by, (Window.unboundedPreceding, -1))
+    pick = F.first if later else F.last
+    ends = cut.groupBy(*keys, "part").agg(*[nearest(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns])
+    beside = Window.partitionBy(*keys).orderBy("part").rowsBetween(*bounds)
+    carried = ends.select(*keys, "part", *[pick(c, ignorenulls=True).over(beside).alias(f"carried_{c}") for c in columns])
+    carried = carried.where(" or ".join(f"carried_{c} is not null" for c in columns))
+    carried = materialize(carried, new_table_path(rows.sparkSession, "carried-values"))
+    within = Window.partitionBy("part", *keys).orderBy(*order)
+    within = within.rowsBetween(0, Window.unboundedFollowing) if later else within.rowsBetween(Window.unboundedPreceding, 0)
+    filled = cut.withColumns({c: pick(c, ignorenulls=True).over(within) for c in columns})
+    return (filled.join(broadcast_within(carried), ["part", *keys], "left")
+            .select(*[F.coalesce(c, f"carried_{c}").alias(c) if c in columns else F.col(c) for c in names]))

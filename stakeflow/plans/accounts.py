@@ -31,6 +31,23 @@ def first_spends(ledger: Ledger) -> DataFrame:
             .select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index"), "spend"))
 
 
+STATEMENT_ORDER = ("time", "block_index", "tx_id")
+
+
+def account_moves(ledger: Ledger) -> DataFrame:
+    """What each transaction brought to and took from a staking account, in any order; see :func:`account_statement`."""
+    outputs = (ledger.tx_out.where("stake_address_id is not null").select("tx_id", "index", "stake_address_id", "value")
+               .join(_dated_tx(ledger), "tx_id"))
+    zero = F.lit(0).cast("decimal(20,0)")
+    when = (*STATEMENT_ORDER, "epoch_no")
+    received = outputs.select("stake_address_id", *when, F.col("value").alias("received"), zero.alias("spent"))
+    spent = outputs.select("tx_id", "index", "stake_address_id", "value").join(first_spends(ledger), ["tx_id", "index"]).select(
+        "stake_address_id", *[F.col(f"spend.{c}").alias(c) for c in when], zero.alias("received"), F.col("value").alias("spent"))
+    return (received.unionByName(spent).groupBy("stake_address_id", *when)
+            .agg(F.sum("received").cast(SUM).alias("received"), F.sum("spent").cast(SUM).alias("spent"))
+            .withColumn("net", (F.col("received") - F.col("spent")).cast(SUM)))
+
+
 def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
     """What each transaction brought to and took from a staking account, with the balance after it.
 
@@ -41,17 +58,7 @@ def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
     place in the block and transaction id; the rows of a busy account are
     spread over many tasks (``parts`` sets the number of ranges).
     """
-    outputs = (ledger.tx_out.where("stake_address_id is not null").select("tx_id", "index", "stake_address_id", "value")
-               .join(_dated_tx(ledger), "tx_id"))
-    zero = F.lit(0).cast("decimal(20,0)")
-    when = ("time", "block_index", "tx_id", "epoch_no")
-    received = outputs.select("stake_address_id", *when, F.col("value").alias("received"), zero.alias("spent"))
-    spent = outputs.select("tx_id", "index", "stake_address_id", "value").join(first_spends(ledger), ["tx_id", "index"]).select(
-        "stake_address_id", *[F.col(f"spend.{c}").alias(c) for c in when], zero.alias("received"), F.col("value").alias("spent"))
-    moves = (received.unionByName(spent).groupBy("stake_address_id", *when)
-             .agg(F.sum("received").cast(SUM).alias("received"), F.sum("spent").cast(SUM).alias("spent"))
-             .withColumn("net", (F.col("received") - F.col("spent")).cast(SUM)))
-    return running_total(moves, ["stake_address_id"], ["time", "block_index", "tx_id"], "net", "balance", parts).select(
+    return running_total(account_moves(ledger), ["stake_address_id"], STATEMENT_ORDER, "net", "balance", parts).select(
         "stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
 
 
@@ -170,7 +177,7 @@ def reward_income(ledger: Ledger, instant_reward: DataFrame, registry: DataFrame
                     (F.col("lovelace").cast("double") / F.lit(1e6) * F.col("price")).alias("value")))
 
 
-_MOVES_SQL = """
+MOVES_SQL = """
 dated as (select t.id as tx_id, t.block_index, b.time, b.epoch_no from tx t join block b on b.id = t.block_id),
 outs as (select o.id, o.tx_id, o.index, o.stake_address_id, o.value, o.assets, d.time, d.epoch_no, d.block_index
          from tx_out o join dated d using (tx_id)),
@@ -180,7 +187,7 @@ spends as (select i.tx_out_id, i.tx_out_index, d.tx_id, d.time, d.epoch_no, d.bl
 """
 
 ACCOUNT_STATEMENT_SQL = f"""
-with {_MOVES_SQL},
+with {MOVES_SQL},
 moves as (select stake_address_id, tx_id, time, epoch_no, block_index, value as r, 0 as s from outs where stake_address_id is not null
           union all
           select o.stake_address_id, s.tx_id, s.time, s.epoch_no, s.block_index, 0, o.value
@@ -203,7 +210,7 @@ from numbered group by stake_address_id, session
 """
 
 TOKEN_HOLDING_PERIODS_SQL = f"""
-with {_MOVES_SQL},
+with {MOVES_SQL},
 held as (select lower(hex(a.policy)) as policy, lower(hex(a.name)) as asset_code, stake_address_id, o.time as t0, s.time as t1
          from (select *, unnest(assets) as a from outs where stake_address_id is not null) o
          left join spends s on s.tx_out_id = o.tx_id and s.tx_out_index = o.index and s.n = 1
