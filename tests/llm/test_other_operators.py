@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from stakeflow.llm import inner_products, url_filters
 from stakeflow.llm.inner_products import top_inner_products
 from stakeflow.llm.quality import AdditiveModel, fit_quality, text_features, with_quality
 from stakeflow.llm.repeated_passages import repeated_passages, text_units, without_repeated_passages
-from stakeflow.llm.secrets import find_secrets, redact_secrets
+from stakeflow.llm.secrets import any_of, find_secrets, redact_secrets
 from stakeflow.llm.url_filters import judge_urls
 
 
@@ -119,6 +120,38 @@ def test_secrets_are_found_and_redacted(spark):
     assert find_secrets(docs.limit(0)).count() == 0 and redact_secrets(docs.limit(0)).count() == 0
 
 
+def test_forest_beats_the_naming_rule_on_unseen_formats(spark):
+    # Made-up credentials and look-alikes for the test, in formats that the training rows don't have.
+    rnd = random.Random(14)
+    words = "station window garden letter number market winter summer".split()
+    text = " ".join(rnd.choices(words, k=3000))
+    random_letters = ["".join(rnd.choices("bcdfghjkmnpqrstvwxzBCDFGHJKMNPQRSTVWXZ", k=28)) for _ in range(30)]
+    keys = ["".join(rnd.choices("ABCDEFGHJKLMNPQRSTUVWXYZ234567", k=26)) for _ in range(30)]
+    secrets = [f'db_password: "{c}"' for c in random_letters] + [f"client_secret={c}" for c in keys]
+    other = [f'api_token = "{"-".join(rnd.choices(words, k=4))}-{i}"' for i in range(30)] + [f"blob {rnd.getrandbits(160):040x}, revision" for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"{text} {t} {text}") for i, t in enumerate(secrets + other)], "doc_id int, text string")
+    found = find_secrets(docs).collect()
+    truth = [r.doc_id < 60 for r in found]
+    named = [bool(re.search(r"(password|secret|token)\W*$", r.before) or "secret=" in r.candidate) and bool(re.search("[0-9]", r.candidate)) for r in found]
+    right = [sum(a == b for a, b in zip(truth, guess)) / len(truth) for guess in ([r.is_secret for r in found], named)]
+    assert len(found) == 120 and right[0] > 0.9 and right[0] > right[1] + 0.1, right
+
+
+def test_any_of_finds_the_longest_word():
+    words = ["in", "inner", "int", "outer", "out", "o"]
+    pattern = re.compile(any_of(words))
+    text = "innerintinnoutouterox"
+    assert pattern.findall(text) == re.findall("|".join(sorted(words, key=len, reverse=True)), text)
+
+
+def test_secrets_in_very_long_strings_and_texts(spark):
+    # A made-up credential for the test.
+    docs = spark.createDataFrame([(1, "Qx7" * 200_000), (2, "word " * 200_000 + 'token = "a8Xk29dkPqL03mZz71Tq"'), (3, None), (4, "")], "doc_id int, text string")
+    assert {r.doc_id: len(r.candidate) for r in find_secrets(docs).collect()} == {1: 600_000, 2: 20}
+    clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert clean[2].endswith('token = "[secret]"') and clean[3] is None and clean[4] == ""
+
+
 def test_quality_model_learns_an_interaction():
     rnd = np.random.default_rng(13)
     features = rnd.random((4000, 11))
