@@ -53,15 +53,15 @@ def filled_from_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence
     names = rows.columns
     cut = range_parts(rows, [*keys, *order], parts)
     place = F.struct(*order)
-    nearest, bounds = (F.min_by, (1, Window.unboundedFollowing)) if later else (F.max_by, (Window.unboundedPreceding, -1))
-    pick = F.first if later else F.last
+    nearest = F.min_by if later else F.max_by
+    # To look ahead, rows are read backwards: a frame that starts at each row and runs to the end would be read anew for every row.
+    towards = [F.col(c).desc() if later else F.col(c).asc() for c in ("part", *order)]
     ends = cut.groupBy(*keys, "part").agg(*[nearest(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns])
-    beside = Window.partitionBy(*keys).orderBy("part").rowsBetween(*bounds)
-    carried = ends.select(*keys, "part", *[pick(c, ignorenulls=True).over(beside).alias(f"carried_{c}") for c in columns])
+    beside = Window.partitionBy(*keys).orderBy(towards[0]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "part", *[F.last(c, ignorenulls=True).over(beside).alias(f"carried_{c}") for c in columns])
     carried = carried.where(" or ".join(f"carried_{c} is not null" for c in columns))
     carried = materialize(carried, new_table_path(rows.sparkSession, "carried-values"))
-    within = Window.partitionBy("part", *keys).orderBy(*order)
-    within = within.rowsBetween(0, Window.unboundedFollowing) if later else within.rowsBetween(Window.unboundedPreceding, 0)
-    filled = cut.withColumns({c: pick(c, ignorenulls=True).over(within) for c in columns})
+    within = Window.partitionBy("part", *keys).orderBy(*towards[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = cut.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
     return (filled.join(broadcast_within(carried), ["part", *keys], "left")
             .select(*[F.coalesce(c, f"carried_{c}").alias(c) if c in columns else F.col(c) for c in names]))

@@ -35,6 +35,14 @@ def test_values_are_filled_across_ranges(spark, later):
     assert got == {(1, i): near[i] for i in range(2000)} | {(2, i): None for i in range(3)}
 
 
+@pytest.mark.parametrize("later", [False, True])
+def test_no_row_reads_the_rest_of_its_range(spark, later):
+    """Spark adds up a frame that runs to the end anew for each row, which takes a busy key quadratic time."""
+    table = spark.createDataFrame([(1, 2, 3)], "k int, at int, v int")
+    plan = filled_from_neighbours(table, ["k"], ["at"], ["v"], later)._jdf.queryExecution().executedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_gains_add_up_to_what_was_given(spark, sf0001):
     given = {(r.stake_address_id, r.tx_id): -r.net for r in jobs.account_statement(spark, sf0001).where("net < 0").collect()}
     matched = jobs.realized_gains(spark, sf0001).groupBy("stake_address_id", "given_tx_id").sum("lovelace").collect()
