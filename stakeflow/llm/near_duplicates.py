@@ -99,7 +99,8 @@ def similar_fingerprints(fingerprints: DataFrame, distance: int = 4) -> DataFram
         flips = [_signed(sum(1 << b for b in bits)) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
         hubs = members.select(F.col("fingerprint").alias("node"),
                               F.explode(F.transform(F.lit(flips), lambda f: f.bitwiseXOR(F.col("fingerprint")))).alias("hub"))
-    a, b = cells.alias("a"), cells.alias("b")
+    # Spark judges the cells by the small file of fingerprints they come from, and would gather and broadcast all of them.
+    a, b = cells.alias("a"), cells.hint("merge").alias("b")
     apart = F.col("a.counts").bitwiseXOR(F.col("b.counts"))
     first_shared = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(m)) == 0, i) for i, m in enumerate(masks)])
     links = a.join(b, (F.col("a.mask") == F.col("b.mask")) & (F.col("a.cell") == F.col("b.cell"))

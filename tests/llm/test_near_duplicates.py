@@ -50,6 +50,14 @@ def test_links_match_brute_force(spark, monkeypatch, cell_limit):
     assert set(map(frozenset, found.values())) == components(values, 4)
 
 
+def test_cells_are_never_broadcast(spark, tmp_path):
+    """Every fingerprint lies in 35 cells, so a small file of fingerprints makes a large table of cells."""
+    stored = str(tmp_path / "fingerprints")
+    spark.range(1000).selectExpr("xxhash64(id) as fingerprint").write.parquet(stored)
+    plan = similar_fingerprints(spark.read.parquet(stored), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_and_survivors(spark):
     rnd = random.Random(5)
     text = " ".join(rnd.choices([f"w{i}" for i in range(300)], k=900))
