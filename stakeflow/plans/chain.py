@@ -66,18 +66,19 @@ def tx_outputs(ledger: Ledger) -> DataFrame:
 def tx_inputs(ledger: Ledger) -> DataFrame:
     """Each input resolved to the output it spends, with the spending transaction's context.
 
-    ``val_rank`` ranks the spent outputs within their producing transaction.
+    ``val_rank`` ranks the spent outputs within their producing transaction,
+    whose rows stay where the join with the outputs brought them together.
     """
-    ctx = _tx_context(ledger).withColumn("tx_hash_hex", hex_lower("tx_hash"))
     spends = ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index")
     outs = ledger.tx_out.select(
-        F.col("tx_id").alias("tx_out_id"), F.col("index").alias("tx_out_index"),
-        F.col("address").alias("input_address"), F.col("address_raw").alias("input_address_raw"),
+        F.col("tx_id").alias("spent_tx_id"), F.col("address").alias("input_address"), F.col("address_raw").alias("input_address_raw"),
         "index", "value", "stake_address_id", "payment_cred")
-    resolved = spends.join(ctx, "tx_id").join(outs, ["tx_out_id", "tx_out_index"])
+    # Written as a range, the index is no join key: rows are dealt by transaction alone, as the ranks need them.
+    same_index = (F.col("index") >= F.col("tx_out_index")) & (F.col("index") <= F.col("tx_out_index"))
+    resolved = spends.join(_tx_context(ledger), "tx_id").join(outs, (F.col("tx_out_id") == F.col("spent_tx_id")) & same_index)
     rank = row_number_over(["tx_out_id"], [F.col("value").desc_nulls_first(), F.col("index").asc()])
-    return resolved.select(*_CONTEXT, "input_address", "input_address_raw", "index", "value",
-                           "stake_address_id", "payment_cred", rank.alias("val_rank"))
+    return resolved.withColumn("val_rank", rank).withColumn("tx_hash_hex", hex_lower("tx_hash")).select(
+        *_CONTEXT, "input_address", "input_address_raw", "index", "value", "stake_address_id", "payment_cred", "val_rank")
 
 
 def spend_links(ledger: Ledger) -> DataFrame:

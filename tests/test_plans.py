@@ -105,3 +105,8 @@ PLANS = {
 def test_no_plan_pairs_rows_without_a_key(ledger, name):
     plan = _plan(PLANS[name](ledger))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_ranking_spent_outputs_needs_no_shuffle_of_its_own(ledger):
+    """Transactions, blocks, spends, dated spends and outputs are dealt out once each, dated transactions once more."""
+    assert len(_shuffles(_plan(chain.tx_inputs(ledger)))) == 6
