@@ -40,6 +40,15 @@ def test_clusters_match_union_find(spark, sf001):
     assert got == want
 
 
+def test_clusters_are_found_by_numbers(spark, sf0001, monkeypatch):
+    """The rounds shuffle every membership several times, so they must not carry whole addresses."""
+    types = []
+    find = flows.membership_components
+    monkeypatch.setattr(flows, "membership_components", lambda members, *names: types.extend(members.dtypes) or find(members, *names))
+    assert flows.address_clusters(read_ledger(spark, sf0001)).count() > 0
+    assert {kind for _, kind in types} == {"bigint"}
+
+
 def test_rank_settles_where_an_address_pays_itself_most(spark):
     from stakeflow.operators.graph import weighted_pagerank_by_group
 
