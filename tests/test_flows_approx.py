@@ -49,9 +49,12 @@ def test_clusters_are_found_by_numbers(spark, sf0001, monkeypatch):
     assert {kind for _, kind in types} == {"bigint"}
 
 
-def test_rank_settles_where_an_address_pays_itself_most(spark):
+@pytest.mark.parametrize("few_sources", [16, 1, 0])
+def test_rank_settles_where_an_address_pays_itself_most(spark, monkeypatch, few_sources):
+    from stakeflow.operators import graph
     from stakeflow.operators.graph import weighted_pagerank_by_group
 
+    monkeypatch.setattr(graph, "FEW_SOURCES", few_sources)  # at 16 all groups become edges, at 0 none
     huge = 10 ** 15
     sources = [(1, "a"), (1, "b"), (2, "b"), (3, "c"), (4, "a")]
     targets = [(1, "a", huge), (1, "c", 10 ** 6), (2, "a", 5), (2, "b", huge), (3, "a", 3), (3, "b", 4), (4, "a", huge)]
