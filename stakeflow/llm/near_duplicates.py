@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeflow.llm.columns import column, with_text_columns
-from stakeflow.operators.context import broadcast_within
+from stakeflow.operators.context import broadcast_or_merge, broadcast_within
 from stakeflow.operators.graph import membership_components
 from stakeflow.operators.storage import materialize
 from stakeflow.session import new_table_path
@@ -117,7 +117,7 @@ def _labelled(rows: DataFrame, distance: int) -> DataFrame:
     """``rows`` with ``label``, one fingerprint that names the group of each row's fingerprint."""
     distinct = materialize(rows.select("fingerprint").distinct(), new_table_path(rows.sparkSession, "distinct-fingerprints"))
     labels = membership_components(similar_fingerprints(distinct, distance), "node", "hub")
-    labels = broadcast_within(labels.where("label != node").withColumnRenamed("node", "fingerprint"))
+    labels = broadcast_or_merge(labels.where("label != node").withColumnRenamed("node", "fingerprint"))
     return (rows.join(labels, "fingerprint", "left")
             .withColumn("label", F.coalesce("label", "fingerprint")))
 
@@ -136,7 +136,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows = materialize(rows, new_table_path(docs.sparkSession, "fingerprints"))
     rows = _labelled(rows, distance)
     smallest = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "label").select("doc_id", "fingerprint", "component_id")
+    # There are nearly as many groups as documents, too many to gather on Spark's driver.
+    return rows.join(smallest.hint("merge"), "label").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,

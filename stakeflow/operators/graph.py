@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeflow.operators.context import broadcast_or_merge
 from stakeflow.operators.storage import RoundTables
 from stakeflow.session import new_table_path
 
@@ -28,24 +29,26 @@ def membership_components(members: DataFrame, node: str, group: str) -> DataFram
     finds the smallest label among its groups and passes it on to the node its
     old label names, so whole trees of labels merge at once; then each label
     jumps to its own label. Rounds grow with the logarithm of the longest
-    chain. The loop ends when a round changes no label.
+    chain. The loop ends when a round changes no label. Memberships can be many
+    times the nodes and are never broadcast.
     """
     spark = members.sparkSession
     rounds = RoundTables(spark, new_table_path(spark, "components"))
     m = rounds.cut(members.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), pinned=True)
     # A group links its members to the smallest of them, so groups with equal links fold into one before the rounds.
-    m = rounds.cut(m.join(m.groupBy("g").agg(F.min("n").alias("hub")), "g").select("n", F.col("hub").alias("g")).distinct(), pinned=True)
+    m = rounds.cut(m.join(m.groupBy("g").agg(F.min("n").alias("hub")).hint("merge"), "g").select("n", F.col("hub").alias("g")).distinct(), pinned=True)
     labels = rounds.cut(m.select("n").distinct().withColumn("label", F.col("n")))
+    nodes = labels.count()  # no table but the memberships has more rows: each group bears the name of one of its nodes
     while True:
-        group_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        best = m.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label"))
+        group_min = m.join(broadcast_or_merge(labels, nodes), "n").groupBy("g").agg(F.min("label").alias("gl"))
+        best = m.join(broadcast_or_merge(group_min, nodes), "g").groupBy("n").agg(F.min("gl").alias("label"))
         # A node's smallest label reaches the node itself and the root it pointed at.
-        merged = (labels.select("n", F.col("label").alias("root")).join(best, "n")
+        merged = (labels.select("n", F.col("label").alias("root")).join(broadcast_or_merge(best, nodes), "n")
                   .select(F.explode(F.array(F.struct("n", "label"), F.struct(F.col("root").alias("n"), "label"))).alias("x"))
                   .groupBy("x.n").agg(F.min("x.label").alias("label")))
         hop = merged.select(F.col("n").alias("h"), F.col("label").alias("hl"))
-        jumped = rounds.cut(merged.join(hop, F.col("label") == F.col("h"))
-                            .join(labels.withColumnRenamed("label", "old"), "n")
+        jumped = rounds.cut(merged.join(broadcast_or_merge(hop, nodes), F.col("label") == F.col("h"))
+                            .join(broadcast_or_merge(labels.withColumnRenamed("label", "old"), nodes), "n")
                             .select("n", "old", F.col("hl").alias("label")))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("n", "label")

@@ -6,7 +6,9 @@ import xxhash
 
 from stakeflow.llm import near_duplicates
 from stakeflow.llm.near_duplicates import near_duplicate_groups, similar_fingerprints, without_near_duplicates
+from stakeflow.operators import context
 from stakeflow.operators.graph import membership_components
+from stakeflow.operators.storage import RoundTables
 
 
 def simhash(text, shingle):
@@ -58,6 +60,24 @@ def test_cells_are_never_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_beyond_the_limit_are_never_broadcast(spark, monkeypatch):
+    """The files of these tables are small whatever their number of rows, so Spark itself would broadcast them."""
+    monkeypatch.setattr(context, "FEW_ROWS", 0)
+    plans, cut = [], RoundTables.cut
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+    monkeypatch.setattr(RoundTables, "cut", lambda self, df, pinned=False: cut(self, noted(df), pinned))
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(300)], k=900)) for _ in range(3)]
+    docs = [(10 * i + n, text + " more" * n) for i, text in enumerate(texts) for n in range(10)]
+    assert len({simhash(t, 4) for _, t in docs}) > len(texts)
+    got = noted(near_duplicate_groups(spark.createDataFrame(docs, "doc_id int, text string"))).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(d, d // 10 * 10) for d, _ in docs]
+    assert len(plans) > 4 and not any("Broadcast" in p for p in plans)
+
+
 def test_groups_and_survivors(spark):
     rnd = random.Random(5)
     text = " ".join(rnd.choices([f"w{i}" for i in range(300)], k=900))
