@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +20,26 @@ PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
 
 
 class PieceNumbers:
-    """Numbers pieces in the order they are first seen and lists the new ones."""
+    """Numbers pieces in the order they are first seen, after those known from the start, and lists the new ones."""
 
     def __init__(self, known: pa.Array | None = None):
         self.known = pa.array([], pa.string()) if known is None else known
-        self.new: list[str] = self.known.to_pylist()
+        self.new: list[str] = []
 
     def __len__(self) -> int:
         return len(self.known)
 
     def of(self, pieces: pa.Array) -> np.ndarray:
-        """The number of each piece. Arrow finds the distinct ones and those known, so only new ones are handled here."""
-        coded = pieces.dictionary_encode()
-        found = pc.index_in(coded.dictionary, value_set=self.known)
-        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).copy()
+        """The number of each piece. Arrow finds those known and the distinct ones among the others."""
+        found = pc.index_in(pieces, value_set=self.known)
+        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False)
         if found.null_count:
-            new = coded.dictionary.filter(found.is_null())
-            numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known = pa.concat_arrays([self.known, new])
-            self.new += new.to_pylist()
-        return numbers[coded.indices.to_numpy()]
+            new = pieces.filter(found.is_null()).dictionary_encode()
+            numbers = numbers.copy()
+            numbers[numbers < 0] = len(self.known) + new.indices.to_numpy()
+            self.known = pa.concat_arrays([self.known, new.dictionary])
+            self.new += new.dictionary.to_pylist()
+        return numbers
 
     def of_split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The pieces between blanks of all texts in a row, and how many each text has."""
@@ -51,6 +52,35 @@ class PieceNumbers:
         return new
 
 
+class LetterForms(dict):
+    """What a tokenizer's model reads for each letter within a word, as a table for ``str.translate``.
+
+    Each character is tried out once, between two letters. It is a NUL if the
+    tokenizer parts a word there, if it is no letter, or if it may merge with
+    its neighbours, as the parts of Korean syllables do. A word without a NUL
+    reaches the model in one part: the form of its beginning and its letters.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        # An added token of letters alone would be found within words.
+        self.whole = self.splitter is not None and not any(t.content.strip().isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+        self.first = self._form("aa")[:-2]
+        self.after_blank = self._form(" aa")[:-2]
+
+    def _form(self, word: str) -> str:
+        if not self.whole:
+            return ""
+        parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word) if self.normalizer else word)
+        return parts[0][0] if len(parts) == 1 else ""
+
+    def __missing__(self, code: int) -> str:
+        form = self._form(f"a{chr(code)}a") if code < 0x1100 and chr(code).isalpha() else ""
+        start = self.first + "a"
+        self[code] = form[len(start):-1] if form.startswith(start) and form.endswith("a") else "\0"
+        return self[code]
+
+
 class PieceEncoder:
     """Encodes texts as ``tokenizer.encode(text, add_special_tokens=False)`` does, several times faster.
 
@@ -64,37 +94,69 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.model._resize_cache(0)  # a second memory of the same pieces only costs time
+        self.letters = LetterForms(self.tokenizer)
         self.numbers, self.uses = PieceNumbers(), np.zeros(0, dtype=np.int64)
-        self._forget()
+        self.ids = self.sizes = self.starts = np.zeros(0, dtype=np.int32)
+        self.loose = self.open = self.mark = np.zeros(0, dtype=bool)
 
     def _forget(self) -> None:
-        """Start anew with the pieces used most, since most others never come again."""
+        """Keep only the pieces used most, since most others never come again."""
         most_used = np.sort(np.argsort(-self.uses, kind="stable")[:FREQUENT_PIECES])
+        self.ids, ends = self._ids_of(most_used)
         self.numbers = PieceNumbers(self.numbers.known.take(pa.array(most_used)))
-        self.uses = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.sizes = self.starts = np.zeros(0, dtype=np.int32)
-        self.loose = self.open = self.mark = np.zeros(0, dtype=bool)
-        self._learn()
+        self.uses = np.zeros(len(most_used), dtype=np.int64)
+        self.sizes, self.loose, self.open, self.mark = (x[most_used] for x in (self.sizes, self.loose, self.open, self.mark))
+        self.starts = (ends - self.sizes).astype(np.int32)
 
     def _learn(self) -> None:
         new = self.numbers.take_new()
         if not new:
             return
-        ids, sizes = [self.ids], [self.sizes]
-        for i in range(0, len(new), 1000):
+        # Most new pieces are words of letters alone. The model takes them directly, at a third of the cost.
+        tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        ids, sizes, plain, others = array("i"), array("i"), [], []
+        for i, piece in enumerate(new):
+            first = piece[:1] == "\0"
+            word = (piece[1:] if first else piece).translate(letters)
+            if word and "\0" not in word:
+                tokens = tokenize((letters.first if first else letters.after_blank) + word)
+                ids.extend([t.id for t in tokens])
+                sizes.append(len(tokens))
+                plain.append(i)
+            else:
+                others.append(i)
+        rest = [new[i] for i in others]
+        for i in range(0, len(rest), 1000):
             # A piece marked with a NUL stands as it is, and so does one that begins with its own separator.
-            words = [p[1:] if p[:1] == "\0" else p if p[:1] in ("\n", ",", ".") else " " + p for p in new[i:i + 1000]]
+            words = [p[1:] if p[:1] == "\0" else p if p[:1] in ("\n", ",", ".") else " " + p for p in rest[i:i + 1000]]
             found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, dtype=np.int32))
-            sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words)))
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes).astype(np.int32)
-        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
-        self.uses = np.r_[self.uses, np.zeros(len(new), dtype=np.int64)]
+            ids.extend(found.ids)
+            sizes.extend(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words)).tolist())
+        at, sizes = len(self.sizes) + np.array(plain + others), np.array(sizes)
+        self.sizes, self.starts, self.uses, self.loose, self.open, self.mark = (
+            np.r_[x, np.zeros(len(new), dtype=x.dtype)] for x in (self.sizes, self.starts, self.uses, self.loose, self.open, self.mark))
+        self.sizes[at] = sizes
+        self.starts[at] = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.r_[self.ids, np.array(ids, dtype=np.int32)]
         # Pieces after which no cut is safe, and those after which none is safe before a comma or full stop.
-        self.loose = np.r_[self.loose, np.fromiter((p == "" or p[-1].isspace() for p in new), bool, len(new))]
-        self.open = np.r_[self.open, np.fromiter((p != "\0" and not p[-1:].isalnum() for p in new), bool, len(new))]
-        self.mark = np.r_[self.mark, np.fromiter((p[:1] in (",", ".") for p in new), bool, len(new))]
+        at = at[len(plain):]
+        self.loose[at] = [p == "" or p[-1].isspace() for p in rest]
+        self.open[at] = [p != "\0" and not p[-1:].isalnum() for p in rest]
+        self.mark[at] = [p[:1] in (",", ".") for p in rest]
+
+    def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces in a row, and where each piece ends."""
+        sizes = self.sizes[pieces]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        starts = ends - sizes
+        ids = np.empty(int(ends[-1]) if len(ends) else 0, dtype=np.int32)
+        for part in range(0, len(pieces), GATHERED_PIECES):  # in parts that fit the processor's cache
+            own = slice(part, part + GATHERED_PIECES)
+            first, last = int(starts[part]), int(ends[own][-1])
+            at = np.repeat(self.starts[pieces[own]] - starts[own], sizes[own])
+            at += np.arange(first, last)
+            ids[first:last] = self.ids[at]
+        return ids, ends
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
@@ -120,16 +182,7 @@ class PieceEncoder:
             self._learn()
             pieces, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
         self.uses += np.bincount(pieces, minlength=len(self.uses))
-        sizes = self.sizes[pieces]
-        token_ends = np.cumsum(sizes, dtype=np.int64)
-        starts = token_ends - sizes
-        ids = np.empty(int(token_ends[-1]), dtype=np.int32)
-        for part in range(0, len(pieces), GATHERED_PIECES):  # in parts that fit the processor's cache
-            own = slice(part, part + GATHERED_PIECES)
-            first, last = int(starts[part]), int(token_ends[own][-1])
-            at = np.repeat(self.starts[pieces[own]] - starts[own], sizes[own])
-            at += np.arange(first, last)
-            ids[first:last] = self.ids[at]
+        ids, token_ends = self._ids_of(pieces)
         return ids, np.diff(np.r_[0, token_ends][ends], prepend=0)
 
 

@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -38,6 +39,27 @@ def test_encodes_like_the_tokenizer(monkeypatch, name):
         assert counts.tolist() == list(map(len, expected)) and ids.tolist() == [i for own in expected for i in own]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_letters(name):
+    rnd = random.Random(7)
+    letters = [chr(c) for c in range(0x1300) if chr(c).isalpha()]  # Latin to Korean, whose parts merge
+    encoder, plain = PieceEncoder(vocabulary_file(name)), Tokenizer.from_file(vocabulary_file(name))
+    texts = [" ".join("".join(rnd.choices(letters, k=rnd.randrange(1, 6))) for _ in range(4)) for _ in range(3000)]
+    ids, _ = encoder.encode([t.encode() for t in texts])
+    assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_are_read_once_and_never_split(monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 2)
+    encoder, plain = PieceEncoder(vocabulary_file(name)), Tokenizer.from_file(vocabulary_file(name))
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    for _ in range(3):  # each time after the first, the encoder has forgotten its rare pieces
+        ids, _ = encoder.encode(["Some größer words".encode()])
+        assert ids.tolist() == plain.encode("Some größer words", add_special_tokens=False).ids
+    assert encoder.tokenizer.encode.call_count == 0 and encoder.tokenizer.model.tokenize.call_count == 3
+
+
 def test_code_round_trip_and_length():
     rnd = np.random.default_rng(7)
     ids = np.minimum(rnd.zipf(1.3, 5000), 400)
