@@ -17,34 +17,43 @@ from stakeflow.sources.ledger import Ledger
 SUM = T.DecimalType(38, 0)
 
 
-def _dated_tx(ledger: Ledger) -> DataFrame:
-    return tx_block(ledger, "block_index", block_cols=("time", "epoch_no")).drop("block_id")
+def _dated_tx(ledger: Ledger, block_cols: tuple[str, ...] = ("epoch_no",)) -> DataFrame:
+    return tx_block(ledger, "block_index", block_cols=("time", *block_cols)).drop("block_id")
 
 
-def first_spends(ledger: Ledger) -> DataFrame:
+def first_spends(ledger: Ledger, block_cols: tuple[str, ...] = ("epoch_no",)) -> DataFrame:
     """For every output that is spent, the first transaction to do so, by block time, place in the block and id.
 
-    Spends whose transaction or block is missing are ignored.
+    Spends whose transaction or block is missing are ignored. ``block_cols``
+    are the columns of its block that ``spend`` holds besides the time.
     """
-    spends = ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index").join(_dated_tx(ledger), "tx_id")
-    return (spends.groupBy("tx_out_id", "tx_out_index").agg(F.min(F.struct("time", "block_index", "tx_id", "epoch_no")).alias("spend"))
+    spends = ledger.tx_in.select(F.col("tx_in_id").alias("tx_id"), "tx_out_id", "tx_out_index").join(_dated_tx(ledger, block_cols), "tx_id")
+    return (spends.groupBy("tx_out_id", "tx_out_index").agg(F.min(F.struct("time", "block_index", "tx_id", *block_cols)).alias("spend"))
             .select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index"), "spend"))
 
 
 STATEMENT_ORDER = ("time", "block_index", "tx_id")
 
 
-def account_moves(ledger: Ledger) -> DataFrame:
-    """What each transaction brought to and took from a staking account, in any order; see :func:`account_statement`."""
+def account_changes(ledger: Ledger, block_cols: tuple[str, ...] = ("epoch_no",)) -> DataFrame:
+    """Value that staking accounts received and spent, a row each time an output is created or first spent.
+
+    ``block_cols`` are the columns of the transaction's block to give besides its time.
+    """
+    when = (*STATEMENT_ORDER, *block_cols)
     outputs = (ledger.tx_out.where("stake_address_id is not null").select("tx_id", "index", "stake_address_id", "value")
-               .join(_dated_tx(ledger), "tx_id"))
+               .join(_dated_tx(ledger, block_cols), "tx_id").join(first_spends(ledger, block_cols), ["tx_id", "index"], "left"))
     zero = F.lit(0).cast("decimal(20,0)")
-    when = (*STATEMENT_ORDER, "epoch_no")
-    received = outputs.select("stake_address_id", *when, F.col("value").alias("received"), zero.alias("spent"))
-    spent = outputs.select("tx_id", "index", "stake_address_id", "value").join(first_spends(ledger), ["tx_id", "index"]).select(
-        "stake_address_id", *[F.col(f"spend.{c}").alias(c) for c in when], zero.alias("received"), F.col("value").alias("spent"))
-    return (received.unionByName(spent).groupBy("stake_address_id", *when)
-            .agg(F.sum("received").cast(SUM).alias("received"), F.sum("spent").cast(SUM).alias("spent"))
+    created = F.struct(*when, F.col("value").alias("received"), zero.alias("spent"))
+    spent = F.struct(*[F.col(f"spend.{c}").alias(c) for c in when], zero.alias("received"), F.col("value").alias("spent"))
+    changes = F.array_compact(F.array(created, F.when(F.col("spend").isNotNull(), spent)))
+    return outputs.select("stake_address_id", F.inline(changes))
+
+
+def account_moves(changes: DataFrame) -> DataFrame:
+    """What each transaction brought to and took from a staking account, in any order; see :func:`account_statement`."""
+    when = [c for c in changes.columns if c not in ("received", "spent")]
+    return (changes.groupBy(*when).agg(F.sum("received").cast(SUM).alias("received"), F.sum("spent").cast(SUM).alias("spent"))
             .withColumn("net", (F.col("received") - F.col("spent")).cast(SUM)))
 
 
@@ -58,7 +67,7 @@ def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
     place in the block and transaction id; the rows of a busy account are
     spread over many tasks (``parts`` sets the number of ranges).
     """
-    return running_total(account_moves(ledger), ["stake_address_id"], STATEMENT_ORDER, "net", "balance", parts).select(
+    return running_total(account_moves(account_changes(ledger)), ["stake_address_id"], STATEMENT_ORDER, "net", "balance", parts).select(
         "stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeflow.operators.running import filled_from_neighbours, running_total
+from stakeflow.operators.running import apart_from_busy_keys, filled_from_neighbours, running_total
 from stakeflow.operators.storage import materialize
-from stakeflow.plans.accounts import MOVES_SQL, STATEMENT_ORDER, SUM, account_moves, dollar_quotes
+from stakeflow.plans.accounts import MOVES_SQL, STATEMENT_ORDER, SUM, account_changes, account_moves, dollar_quotes
 from stakeflow.session import new_table_path
 from stakeflow.sources.ledger import Ledger
 
@@ -23,6 +23,17 @@ def prices_at(moments: DataFrame, quotes: DataFrame, parts: int | None = None) -
     return filled_from_neighbours(asked, [], ["time"], ["price"], parts=parts).where("asked").select("time", "price")
 
 
+def _matched(moves: DataFrame, parts: int | None, whole: bool) -> DataFrame:
+    """Received and given stretches of each account that have money in common; see :func:`realized_gains`."""
+    directed = moves.where("net != 0 and time is not null").withColumns({"given": F.col("net") < 0, "amount": F.abs("net")})
+    ends = running_total(directed, ["stake_address_id", "given"], STATEMENT_ORDER, "amount", "end", parts, whole)
+    stretch = F.struct((F.col("end") - F.col("amount")).cast(SUM).alias("start"), "end", "tx_id", "time", "price")
+    # The line is read from its far end, in the order in which the cuts are put together.
+    cuts = (ends.groupBy("stake_address_id", (-F.col("end")).alias("cut"))
+            .agg(F.max(F.when(~F.col("given"), stretch)).alias("r"), F.max(F.when(F.col("given"), stretch)).alias("g")))
+    return filled_from_neighbours(cuts, ["stake_address_id"], ["cut"], ["r", "g"], parts=parts, whole=whole).where("r is not null and g is not null")
+
+
 def realized_gains(ledger: Ledger, registry: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """Gain or loss in dollars on all money that staking accounts gave away.
 
@@ -30,23 +41,20 @@ def realized_gains(ledger: Ledger, registry: DataFrame | None = None, parts: int
     Laid end to end, what the account received and what it gave away are two
     rows of stretches over the same line. Every end of a stretch is a cut, and
     the piece before a cut lies in the next stretch to end on either side. So a
-    look ahead along the line finds both, without comparing stretches in pairs,
-    and the line of a busy account may be cut into ranges (``parts``).
+    look ahead along the line finds both, without comparing stretches in pairs.
+    A task does all this for whole accounts; only the line of a busy account is
+    cut into ranges (``parts``).
 
     One row per account, giving and receiving transaction with money in common.
     Prices are the newest quotes at or before each block's time, from the
     publishers of ``registry`` only, if given. Without a price, ``cost`` or
-    ``proceeds`` and with them ``gain`` are NULL.
+    ``proceeds`` and with them ``gain`` are NULL. There are far fewer blocks
+    than moves of money, so the blocks are priced and hand their price on.
     """
-    spark = ledger.tx.sparkSession
-    moves = materialize(account_moves(ledger).where("net != 0").select("stake_address_id", *STATEMENT_ORDER, "net"),
-                        new_table_path(spark, "account-moves"))
-    prices = materialize(prices_at(moves, dollar_quotes(ledger, registry), parts), new_table_path(spark, "prices"))
-    directed = moves.join(prices, "time").withColumns({"given": F.col("net") < 0, "amount": F.abs("net")})
-    ends = running_total(directed, ["stake_address_id", "given"], STATEMENT_ORDER, "amount", "end", parts)
-    stretch = F.struct((F.col("end") - F.col("amount")).cast(SUM).alias("start"), "end", "tx_id", "time", "price")
-    cuts = ends.groupBy("stake_address_id", "end").agg(F.max(F.when(~F.col("given"), stretch)).alias("r"), F.max(F.when(F.col("given"), stretch)).alias("g"))
-    pieces = filled_from_neighbours(cuts, ["stake_address_id"], ["end"], ["r", "g"], later=True, parts=parts).where("r is not null and g is not null")
+    prices = materialize(prices_at(ledger.block, dollar_quotes(ledger, registry), parts), new_table_path(ledger.tx.sparkSession, "prices"))
+    priced = ledger.replace(block=ledger.block.join(prices, "time", "left"))
+    pieces = apart_from_busy_keys(account_changes(priced, ("price",)), ["stake_address_id"],
+                                  lambda changes, whole: _matched(account_moves(changes), parts, whole))
     lovelace = (F.least("r.end", "g.end") - F.greatest("r.start", "g.start")).cast(SUM)
     ada = F.col("lovelace").cast("double") / F.lit(1e6)
     return (pieces.select("stake_address_id", F.col("g.tx_id").alias("given_tx_id"), F.col("r.tx_id").alias("received_tx_id"),

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from stakeflow import jobs
-from stakeflow.operators.running import range_parts, running_total
+from stakeflow.operators import running
+from stakeflow.operators.running import apart_from_busy_keys, range_parts, running_total
 from stakeflow.plans import accounts
 from stakeflow.plans.feeds import FEED_QUOTES_LONG_SQL, registry_values_sql
 from stakeflow.sources.ledger import read_ledger
@@ -46,6 +47,27 @@ def test_running_total_splits_a_busy_key(spark):
     assert {r["at"]: int(r.total) for r in got.collect()} == expected
 
 
+def test_every_row_is_worked_on_once_whether_its_key_is_busy_or_not(spark, monkeypatch):
+    monkeypatch.setattr(running, "TASK_ROWS", 100)
+    rows = [(key, i, 1) for key, n in ((None, 30), (1, 30), (2, 5), (3, 1)) for i in range(n)]
+    seen = []
+
+    def work(part, whole):
+        seen.append((whole, {r.key for r in part.select("key").distinct().collect()}))
+        return running_total(part, ["key"], ["at"], "v", "total", whole=whole)
+
+    table = spark.createDataFrame(rows, "key int, at int, v int")
+    got = apart_from_busy_keys(table, ["key"], work).collect()
+    assert sorted((r.key or 0, r["at"], int(r.total)) for r in got) == sorted((key or 0, i, i + 1) for key, i, _ in rows)
+    assert seen == [(True, {None, 2, 3}), (False, {1})]
+    assert apart_from_busy_keys(table.where("at < 0"), ["key"], work).collect() == []
+
+
+def test_outputs_and_spends_are_read_once(spark, sf0001):
+    plan = accounts.account_changes(read_ledger(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"{table}.parquet") for table in ("tx_out", "tx_in")] == [1, 1]
+
+
 def statement(spark, *rows):
     moment = dt.datetime(2024, 1, 1)
     return spark.createDataFrame([(account, i, moment + dt.timedelta(hours=hours), 1, 0) for i, (account, hours) in enumerate(rows)],

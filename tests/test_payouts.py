@@ -1,11 +1,13 @@
 """Gains, payouts, audits and operators against their statements and cases worked out by hand."""
 
 import os
+import re
 from decimal import Decimal
 
 import pytest
 
 from stakeflow import jobs
+from stakeflow.operators import running
 from stakeflow.operators.running import filled_from_neighbours
 from stakeflow.plans import concentration, gains, payouts
 from stakeflow.plans.assets import DEFAULTS_SQL
@@ -49,6 +51,29 @@ def test_gains_add_up_to_what_was_given(spark, sf0001):
     assert {(r[0], r[1]): r[2] for r in matched} == given and given
 
 
+def test_gains_of_busy_accounts_equal_the_statement(spark, sf0001, monkeypatch):
+    sizes = [r["count"] for r in jobs.account_statement(spark, sf0001).groupBy("stake_address_id").count().collect()]
+    monkeypatch.setattr(running, "TASK_ROWS", 10 * (min(sizes) + max(sizes)) // 2)
+    assert_same(jobs.realized_gains(spark, sf0001), sf0001, STATEMENTS["realized_gains"])
+
+
+def test_whole_accounts_are_matched_after_a_single_shuffle(spark, sf0001):
+    plan = jobs.realized_gains(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 1 and len(re.findall(r"[-:] Window ", plan)) == 2
+
+
+def test_gains_leave_out_what_came_at_an_unknown_time(spark):
+    """A block without a time brings nothing that could be matched, but its outputs can be given away; an output named twice is given once."""
+    build = Builder(spark)
+    undated, dated, giving = (build.tx(1) for _ in range(3))
+    build.rows["block"][0]["time"] = None
+    for i, (tx, account, value) in enumerate(((undated, 1, 5), (dated, 1, 10), (dated, None, 7))):
+        build.rows["tx_out"].append({"id": i, "tx_id": tx, "index": i, "stake_address_id": account, "value": Decimal(value), "address": "a"})
+        build.rows["tx_in"] += [{"id": 2 * i + n, "tx_in_id": giving, "tx_out_id": tx, "tx_out_index": i} for n in range(2)]
+    rows = gains.realized_gains(build.ledger()).collect()
+    assert [(r.stake_address_id, r.given_tx_id, r.received_tx_id, int(r.lovelace), r.gain) for r in rows] == [(1, giving, dated, 10, None)]
+
+
 @pytest.mark.parametrize("amount", [0, 7, 45_000_000_000_000_007])
 def test_payouts_add_up_to_the_amount(spark, sf0001, amount):
     rows = jobs.holder_payouts(spark, sf0001, amount)
