account_statement: add up balances of whole accounts after one shuffle

Symptom: account_statement shuffled each account's rows three times, by transaction, by ranges and by account, though most accounts are small.
Evidence: These three shuffles wrote about 210 of 313 MB, and the one before the ranges was read twice, as Spark samples the rows to find the ranges.
Fix: Rows of accounts with at most 10,000 of them meet once, by account, where they are added up by transaction and to balances. Only busier accounts are still cut into ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 538 s, shuffle 3.14 -> 1.90 GB, spill 0.01 -> 0.00 GB, read 0.99 -> 0.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 2076 -> 1918 s, shuffle 19.85 -> 11.95 GB, spill 0.09 -> 0.00 GB, read 5.97 -> 6.48 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 488 -> 462 s, shuffle 2.52 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 338 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stakeflow.functions.columns import hex_lower, policy_bytes
 from stakeflow.operators.context import broadcast_within, tx_block
-from stakeflow.operators.running import running_total
+from stakeflow.operators.running import apart_from_busy_keys, running_total
 from stakeflow.plans.feeds import publisher_spends, quotes_of
 from stakeflow.sources.ledger import Ledger
 
@@ -64,11 +64,14 @@ def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
     outputs. An output that several inputs name is spent by the first only.
     Outputs without an account, or whose transaction or block is missing, are
     left out with their spends. Balances add up in the order of block time,
-    place in the block and transaction id; the rows of a busy account are
-    spread over many tasks (``parts`` sets the number of ranges).
+    place in the block and transaction id. A task does this for whole accounts;
+    only the rows of a busy account are spread over many tasks (``parts`` sets
+    the number of ranges).
     """
-    return running_total(account_moves(account_changes(ledger)), ["stake_address_id"], STATEMENT_ORDER, "net", "balance", parts).select(
-        "stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
+    account = ["stake_address_id"]
+    balanced = apart_from_busy_keys(account_changes(ledger), account, lambda changes, whole: running_total(
+        account_moves(changes), account, STATEMENT_ORDER, "net", "balance", parts, whole))
+    return balanced.select("stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
 
 
 def activity_sessions(statement: DataFrame, gap: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:

@@ -93,6 +93,19 @@ def test_balances_end_at_the_account_balances(spark, sf0001):
     assert {a: b for a, b in final.items() if b} == {a: b for a, b in balances.items() if b}
 
 
+def test_statement_of_busy_accounts_equals_its_sql(spark, sf0001, monkeypatch):
+    sizes = [r["count"] for r in jobs.account_statement(spark, sf0001).groupBy("stake_address_id").count().collect()]
+    monkeypatch.setattr(running, "TASK_ROWS", 10 * (min(sizes) + max(sizes)) // 2)
+    assert_same(jobs.account_statement(spark, sf0001), sf0001, STATEMENTS["account_statement"])
+
+
+def test_accounts_that_fit_a_task_are_not_cut_into_ranges(spark, sf0001, monkeypatch):
+    cuts = []
+    monkeypatch.setattr(running, "range_parts", lambda *given: cuts.append(given) or range_parts(*given))
+    jobs.account_statement(spark, sf0001)
+    assert cuts == []
+
+
 def test_other_policies_are_rejected(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.token_holding_periods(spark, sf0001, "abc")
