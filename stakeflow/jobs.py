activity_sessions: find sessions while an account's rows are together

Symptom: activity_sessions shuffled the finished statement twice more, by stretches of time and by account, though the statement had just brought each account's rows together.
Evidence: These two shuffles wrote about 70 of 238 MB; the balances, which sessions don't use, were also worked out first.
Fix: The statement hands over the rows of whole accounts before they are spread again, and sessions are found right there. Busy accounts are still added up by stretches of time first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 574 -> 505 s, shuffle 3.11 -> 1.79 GB, spill 0.01 -> 0.00 GB, read 0.76 -> 0.95 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 2055 -> 1898 s, shuffle 19.65 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 6.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 448 -> 470 s, shuffle 2.43 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 671 -> 338 MB.

@@ -342,7 +342,7 @@ def account_statement(spark, location):
 
 
 def activity_sessions(spark, location, gap: dt.timedelta = dt.timedelta(days=1)):
-    return accounts.activity_sessions(account_statement(spark, location), gap)
+    return accounts.account_statement(_ledger(spark, location), then=lambda rows, whole: accounts.activity_sessions(rows, gap, whole))
 
 
 def token_holding_periods(spark, location, policy: str | None = None):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def account_moves(changes: DataFrame) -> DataFrame:
             .withColumn("net", (F.col("received") - F.col("spent")).cast(SUM)))
 
 
-def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
+def account_statement(ledger: Ledger, parts: int | None = None,
+                      then: Callable[[DataFrame, bool], DataFrame] | None = None) -> DataFrame:
     """What each transaction brought to and took from a staking account, with the balance after it.
 
     One row per account and transaction that creates or spends one of its
@@ -67,19 +69,28 @@ def account_statement(ledger: Ledger, parts: int | None = None) -> DataFrame:
     place in the block and transaction id. A task does this for whole accounts;
     only the rows of a busy account are spread over many tasks (``parts`` sets
     the number of ranges).
+
+    ``then(rows, whole)`` may go on with the statement, account by account. If
+    ``whole`` is true, the rows of each account are still together in one task,
+    which spares it shuffles.
     """
     account = ["stake_address_id"]
-    balanced = apart_from_busy_keys(account_changes(ledger), account, lambda changes, whole: running_total(
-        account_moves(changes), account, STATEMENT_ORDER, "net", "balance", parts, whole))
-    return balanced.select("stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
+
+    def work(changes: DataFrame, whole: bool) -> DataFrame:
+        rows = running_total(account_moves(changes), account, STATEMENT_ORDER, "net", "balance", parts, whole).select(
+            "stake_address_id", "tx_id", "time", "epoch_no", "received", "spent", "net", "balance")
+        return then(rows, whole) if then else rows
+
+    return apart_from_busy_keys(account_changes(ledger), account, work)
 
 
-def activity_sessions(statement: DataFrame, gap: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+def activity_sessions(statement: DataFrame, gap: dt.timedelta = dt.timedelta(days=1), whole: bool = False) -> DataFrame:
     """Bursts of activity of each account: rows of its statement that follow each other in less than ``gap``.
 
     Rows within one stretch of the clock of that length always belong
     together, so they are added up first, in any order. What is left to be put
-    in order is at most one row per account and stretch.
+    in order is at most one row per account and stretch. If tasks hold every
+    account ``whole``, its rows are put in order as they are.
     """
     if not isinstance(gap, dt.timedelta) or gap <= dt.timedelta(0):
         raise ValueError(f"gap must be a duration above 0, got {gap!r}")
@@ -87,8 +98,12 @@ def activity_sessions(statement: DataFrame, gap: dt.timedelta = dt.timedelta(day
     start = F.lit("1970-01-01").cast("timestamp_ntz")
     stretch = F.floor(F.timestamp_diff("MICROSECOND", start, F.col("time")) / F.lit(micros).cast("decimal(20,0)"))
     sums = [F.sum(c).cast(SUM).alias(c) for c in ("received", "spent")]
-    parts = statement.groupBy("stake_address_id", stretch.alias("stretch")).agg(
-        F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count(F.lit(1)).alias("transactions"), *sums)
+    if whole:
+        parts = statement.select("stake_address_id", F.col("time").alias("started_at"), F.col("time").alias("ended_at"),
+                                 F.lit(1).cast("bigint").alias("transactions"), "received", "spent")
+    else:
+        parts = statement.groupBy("stake_address_id", stretch.alias("stretch")).agg(
+            F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count(F.lit(1)).alias("transactions"), *sums)
     account = Window.partitionBy("stake_address_id").orderBy("started_at")
     pause = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(account), F.col("started_at"))
     numbered = parts.withColumn("opens", F.when(pause < micros, 0).otherwise(1)).withColumn("session", F.sum("opens").over(account))

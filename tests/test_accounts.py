@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakeflow import jobs
 from stakeflow.operators import running
@@ -74,15 +76,34 @@ def statement(spark, *rows):
                                  "stake_address_id bigint, tx_id bigint, time timestamp_ntz, received int, spent int")
 
 
-def test_a_pause_of_exactly_the_gap_opens_a_session(spark):
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_pause_of_exactly_the_gap_opens_a_session(spark, whole):
     rows = statement(spark, (1, 0), (1, 23.9), (1, 47.8), (1, 71.8), (2, 5), (2, 5))
-    got = accounts.activity_sessions(rows).orderBy("stake_address_id", "started_at").collect()
+    got = accounts.activity_sessions(rows, whole=whole).orderBy("stake_address_id", "started_at").collect()
     assert [(r.stake_address_id, r.transactions, (r.ended_at - r.started_at).total_seconds() / 3600) for r in got] == [(1, 3, 47.8), (1, 1, 0), (2, 2, 0)]
     for gap in (dt.timedelta(0), 5, None):
         with pytest.raises(ValueError):
             accounts.activity_sessions(rows, gap)
 
 
+@pytest.mark.parametrize("whole", [False, True])
+def test_rows_without_a_time_are_one_session(spark, whole):
+    rows = statement(spark, (1, 0), (1, 1), (1, 2), (1, 50)).withColumn("time", F.when(F.col("tx_id") > 1, F.col("time")))
+    got = accounts.activity_sessions(rows, whole=whole).collect()
+    assert sorted((r.started_at is not None, r.transactions) for r in got) == [(False, 2), (True, 1), (True, 1)]
+
+
+def test_sessions_need_a_single_shuffle_of_the_statement(spark, sf0001):
+    plan = jobs.activity_sessions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 1
+
+
+def test_sessions_of_busy_accounts_equal_their_sql(spark, sf0001, monkeypatch):
+    sizes = [r["count"] for r in jobs.account_statement(spark, sf0001).groupBy("stake_address_id").count().collect()]
+    monkeypatch.setattr(running, "TASK_ROWS", 10 * (min(sizes) + max(sizes)) // 2)
+    assert_same(jobs.activity_sessions(spark, sf0001), sf0001, STATEMENTS["activity_sessions"])
+
+
 def test_balances_end_at_the_account_balances(spark, sf0001):
     rows = jobs.account_statement(spark, sf0001).collect()
     tx = {r.id: r.block_index for r in read_ledger(spark, sf0001).tx.select("id", "block_index").collect()}
